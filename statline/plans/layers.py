@@ -64,15 +64,58 @@ def silver_columns(df: DataFrame) -> list[str]:
     return ([name] if name else []) + cols
 
 
-def silver_versions(bronze: DataFrame, extra_order: Sequence[str] = ()) -> DataFrame:
-    """Silver rows that still carry ``published_at`` (and any ``extra_order``
-    tie-breakers): normalised, coerced, totals derived, then the latest
-    version of each (player, season, week)."""
+SOURCE_FEED = "feed"
+SOURCE_LANDED = "landed"
+
+# Lineage silver keeps so that later versions can be merged in: the
+# publication time, the source (landed records beat feed rows published at
+# the same instant) and, for landed records, file name and line.
+LINEAGE_COLUMNS = ["published_at", "source", "file_name", "line_no"]
+
+
+def silver_lineage_schema(name_column: str = "player_display_name") -> T.StructType:
+    """Schema of silver rows with their lineage columns."""
+    longs = {c for c in spec.SILVER_COLUMNS if c not in ("player_display_name", "player_id", "team", "opponent_team")}
+    fields = []
+    for c in [name_column] + [c for c in spec.SILVER_COLUMNS if c not in spec.NAME_CANDIDATES]:
+        fields.append(T.StructField(c, T.LongType() if c in longs else T.StringType()))
+    fields += [
+        T.StructField("published_at", T.TimestampType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+    ]
+    return T.StructType(fields)
+
+
+def typed_feed_versions(bronze: DataFrame) -> DataFrame:
+    """Bronze feed rows normalised to silver's columns plus lineage; every
+    version kept."""
     typed = normalize_weekly(bronze)
-    keep = silver_columns(typed) + ["published_at"] + [c for c in extra_order if c not in ("published_at",)]
-    typed = select_existing(typed, keep)
-    order = [c for c in ["published_at", *extra_order] if c in typed.columns]
-    return latest_version(typed, spec.KEYS, order)
+    cols = silver_columns(typed)
+    return typed.select(
+        *cols,
+        (F.col("published_at") if "published_at" in typed.columns else F.lit(None)).cast(T.TimestampType()).alias("published_at"),
+        F.lit(SOURCE_FEED).alias("source"),
+        F.lit(None).cast(T.StringType()).alias("file_name"),
+        F.lit(None).cast(T.LongType()).alias("line_no"),
+    )
+
+
+def keep_latest_versions(versions: DataFrame) -> DataFrame:
+    """One row per (player, season, week): latest publication, then landed
+    over feed, then greater file name and line. An aggregation, combined
+    map-side, so it is also the incremental merge of new versions into
+    existing silver: the winner over old winners and new rows is the winner
+    over everything."""
+    landed_first = (F.col("source") == F.lit(SOURCE_LANDED)).alias("landed")
+    return latest_version(versions, spec.KEYS, ["published_at", landed_first, "file_name", "line_no"])
+
+
+def silver_versions(bronze: DataFrame) -> DataFrame:
+    """Silver rows with lineage: normalised, coerced, totals derived, then the
+    latest version of each (player, season, week)."""
+    return keep_latest_versions(typed_feed_versions(bronze))
 
 
 def silver_frame(bronze: DataFrame) -> DataFrame:
@@ -201,13 +244,14 @@ def _trunc_sql(c: str) -> str:
     return f"coalesce(CAST(trunc(CASE WHEN isnan({c}) THEN NULL ELSE {c} END) AS BIGINT), 0) AS {c}"
 
 
-SILVER_SQL = f"""
+TYPED_FEED_SQL = f"""
 SELECT player_display_name, player_id, season, week, team, opponent_team, games, attempts,
        completions, passing_yards, passing_tds, interceptions, carries, rushing_yards,
        rushing_tds, fumbles_lost, sacks,
        passing_yards + rushing_yards AS total_yards,
        passing_tds + rushing_tds AS total_tds,
-       interceptions + fumbles_lost AS turnovers
+       interceptions + fumbles_lost AS turnovers,
+       published_at
 FROM (
   SELECT player_display_name, player_id, season, week, recent_team AS team, opponent_team,
          coalesce(games, 0) AS games, coalesce(attempts, 0) AS attempts,
@@ -220,10 +264,16 @@ FROM (
   FROM player_weeks
   WHERE season IS NOT NULL AND week IS NOT NULL
 ) typed
+"""
+
+SILVER_SQL = f"""
+SELECT * EXCLUDE (published_at) FROM ({TYPED_FEED_SQL}) t
 QUALIFY row_number() OVER (PARTITION BY player_id, season, week ORDER BY published_at DESC) = 1
 """
 
-GOLD_SQL = f"""
+def gold_sql(silver_sql: str) -> str:
+    """Gold over any silver-shaped SQL."""
+    return f"""
 SELECT *,
   avg(total_yards) OVER w AS rolling3_total_yards,
   avg(total_tds) OVER w AS rolling3_total_tds,
@@ -232,11 +282,16 @@ FROM (
   SELECT player_id, season, week, coalesce(team, '') AS team, coalesce(opponent_team, '') AS opp,
          passing_yards, rushing_yards, passing_tds, rushing_tds, interceptions, fumbles_lost,
          total_yards, total_tds, turnovers
-  FROM ({SILVER_SQL}) silver
+  FROM ({silver_sql}) silver
 ) base
 WINDOW w AS (PARTITION BY player_id, season ORDER BY week ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
 """
 
+
+GOLD_SQL = gold_sql(SILVER_SQL)
+
+GOLD_2024_SQL = f"SELECT * FROM ({GOLD_SQL}) g WHERE season = 2024"
+
 BRONZE_2024_SQL = """
 SELECT player_display_name, player_id, season, week, recent_team, opponent_team, games, attempts,
        completions, passing_yards, passing_tds, interceptions, carries, rushing_yards, rushing_tds,
