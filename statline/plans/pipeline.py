@@ -159,7 +159,7 @@ def rebuild_silver(
     the given seasons only when ``seasons`` is set, and publish the table."""
     bronze = read_bronze(spark, layout, bronze_schema, seasons)
     versions = typed_feed_versions(bronze) if bronze is not None else None
-    landed = storage.read_parquet_or_none(spark, layout.bronze_landed, _landed_schema())
+    landed = storage.read_parquet_or_none(spark, layout.bronze_landed, landed_store_schema())
     if landed is not None:
         extra = _in_seasons(landed_versions(landed.drop("batch")), seasons)
         versions = extra if versions is None else versions.unionByName(extra)
@@ -393,7 +393,8 @@ def refresh_from_requests(
     return outcomes
 
 
-def _landed_schema() -> T.StructType:
+def landed_store_schema() -> T.StructType:
+    """Schema of landed lines kept in bronze, with their batch number."""
     text = ["player_name", "player_id", "season", "week", "opponent", "passing_yards", "passing_tds", "interceptions",
             "carries", "rushing_yards", "rushing_tds", "fumbles_lost"]
     return T.StructType(
@@ -407,7 +408,7 @@ def _landed_schema() -> T.StructType:
     )
 
 
-LANDED_SCHEMA = T.StructType([f for f in _landed_schema().fields if f.name != "batch"])
+LANDED_SCHEMA = T.StructType([f for f in landed_store_schema().fields if f.name != "batch"])
 
 
 def append_landed(spark: SparkSession, layout: Layout, lines: DataFrame, batch: int) -> None:
