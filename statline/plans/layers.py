@@ -92,6 +92,9 @@ def typed_feed_versions(bronze: DataFrame) -> DataFrame:
     """Bronze feed rows normalised to silver's columns plus lineage; every
     version kept."""
     typed = normalize_weekly(bronze)
+    if "carries" not in typed.columns:
+        # carries passes through untouched, so an absent one is NULL, not 0.
+        typed = typed.withColumn("carries", F.lit(None).cast(T.LongType()))
     cols = silver_columns(typed)
     return typed.select(
         *cols,
