@@ -109,13 +109,25 @@ def ensure_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return df
 
 
-def coerce_ints(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def coerce_ints(df: DataFrame, columns: Sequence[str] | None = None, keep_integral: Sequence[str] = ()) -> DataFrame:
     """Turn the columns into bigint: truncated toward zero; NULL, NaN and
     unparsable text become 0. Text is parsed only when it is a decimal number
-    after trimming."""
+    after trimming.
+
+    Columns in ``keep_integral`` that are already bigint are left as they are;
+    callers pass keys whose NULLs were filtered out upstream, so the result is
+    the same and a filter on the key still reaches the Parquet scan.
+    """
     columns = spec.REQUIRED_NUMERIC if columns is None else columns
     types = dict((f.name, f.dataType) for f in df.schema.fields)
-    return df.withColumns({c: coerce_long(F.col(c), types[c]) for c in columns if c in types})
+    out = {}
+    for c in columns:
+        if c not in types:
+            continue
+        if c in keep_integral and isinstance(types[c], T.LongType):
+            continue
+        out[c] = coerce_long(F.col(c), types[c])
+    return df.withColumns(out)
 
 
 def derive_totals(df: DataFrame, totals: dict[str, tuple[str, str]] | None = None) -> DataFrame:
@@ -124,9 +136,17 @@ def derive_totals(df: DataFrame, totals: dict[str, tuple[str, str]] | None = Non
     return df.withColumns({name: F.col(a) + F.col(b) for name, (a, b) in totals.items()})
 
 
-def normalize_weekly(df: DataFrame) -> DataFrame:
-    """Aliases, defaults, integer coercion and totals, in that order."""
-    return df.transform(alias_columns).transform(ensure_columns).transform(coerce_ints).transform(derive_totals)
+def normalize_weekly(df: DataFrame, keys_checked: bool = False) -> DataFrame:
+    """Aliases, defaults, integer coercion and totals, in that order. With
+    ``keys_checked`` (rows with a NULL season or week already removed, as in
+    bronze) integer keys pass through unchanged."""
+    keep = spec.PERIOD if keys_checked else ()
+    return (
+        df.transform(alias_columns)
+        .transform(ensure_columns)
+        .transform(lambda d: coerce_ints(d, keep_integral=keep))
+        .transform(derive_totals)
+    )
 
 
 def gold_base(silver: DataFrame, entity: Sequence[str] | None = None) -> DataFrame:

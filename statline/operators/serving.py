@@ -94,9 +94,6 @@ def trend_series(
     return gold.select(*entity, "season", "week", F.inline(F.array(*entries)))
 
 
-DETAIL_COLUMNS = ["season", "week", "team", "opp"] + spec.GOLD_MEASURES + [spec.rolling_name(c) for c in spec.ROLLING_COLUMNS]
-
-
 def weekly_detail(gold: DataFrame, player_id: str, season: int | None = None) -> DataFrame:
     """One player's season in week order; the season defaults to the player's
     highest. The sort is part of the result."""
@@ -112,3 +109,34 @@ def week_breakdown(gold: DataFrame, season: int, week: int) -> DataFrame:
     """All players' rows for one week; the rolling means keep earlier games
     because the filter applies after them."""
     return gold.where((F.col("season") == F.lit(season)) & (F.col("week") == F.lit(week)))
+
+
+def report_dataset(gold: DataFrame, as_of, entity: Sequence[str] | None = None) -> DataFrame:
+    """The static report's data for every entity: its latest season's
+    last-game KPIs, all that season's weekly rows (sorted by week) as an array
+    of records, and the update time ``as_of`` passed in so reruns repeat.
+
+    One aggregation per entity-season; the collected rows of a season are
+    bounded by the calendar.
+    """
+    entity = spec.ENTITY if entity is None else list(entity)
+    latest = latest_season_rows(gold, entity)
+    week_cols = [c for c in gold.columns if c not in entity and c != "season"]
+    last = F.struct(*[F.col(c) for c in ["week", "total_yards", "total_tds", "turnovers"] + [spec.rolling_name(c) for c in spec.ROLLING_COLUMNS]])
+    per = latest.groupBy(*entity, "season").agg(
+        F.max(last).alias("last"),
+        F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in week_cols]))).alias("weeks"),
+    )
+    return per.select(
+        *entity,
+        "season",
+        F.col("last.week").alias("last_week"),
+        F.col("last.total_yards").alias("last_total_yards"),
+        F.col("last.total_tds").alias("last_total_tds"),
+        F.col("last.turnovers").alias("last_turnovers"),
+        F.col("last.rolling3_total_yards").alias("avg3_total_yards"),
+        F.col("last.rolling3_total_tds").alias("avg3_total_tds"),
+        F.col("last.rolling3_turnovers").alias("avg3_turnovers"),
+        "weeks",
+        F.lit(as_of).cast(T.TimestampType()).alias("updated_at"),
+    )

@@ -90,8 +90,8 @@ def silver_lineage_schema(name_column: str = "player_display_name") -> T.StructT
 
 def typed_feed_versions(bronze: DataFrame) -> DataFrame:
     """Bronze feed rows normalised to silver's columns plus lineage; every
-    version kept."""
-    typed = normalize_weekly(bronze)
+    version kept. Bronze holds no NULL season or week."""
+    typed = normalize_weekly(bronze, keys_checked=True)
     if "carries" not in typed.columns:
         # carries passes through untouched, so an absent one is NULL, not 0.
         typed = typed.withColumn("carries", F.lit(None).cast(T.LongType()))

@@ -7,10 +7,13 @@ scan of the feed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statline import spec
 from statline.operators import serving
 from statline.plans.layers import GOLD_SQL, feed_gold
+from statline.session import new_work_root
+from statline.sources.tables import read_table
 
 
 def player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +58,19 @@ def week_breakdown(spark: SparkSession, data_dir: str, season: int = 2024, week:
     return serving.week_breakdown(feed_gold(spark, data_dir), season, week)
 
 
+def report_dataset(spark: SparkSession, data_dir: str, as_of=None, root: str | None = None) -> DataFrame:
+    """Data behind the static report for every player: latest season's
+    last-game KPIs and weekly records, as of the feed's latest publication
+    unless ``as_of`` is given. Also written as JSON records (NULL fields
+    kept) for the page to embed."""
+    if as_of is None:
+        as_of = read_table(spark, data_dir, "player_weeks").agg(F.max("published_at")).first()[0]
+    data = serving.report_dataset(feed_gold(spark, data_dir), as_of)
+    root = root or new_work_root(spark, "report")
+    data.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{root}/report_json")
+    return data
+
+
 # Reference SQL (DuckDB) over the landed tables.
 
 PLAYER_SEASONS_SQL = f"""
