@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statline import spec
+from statline.operators.filters import drop_null_keys, filter_player, filter_season
 from statline.operators.normalize import (
     gold_base,
     normalize_weekly,
@@ -47,13 +48,8 @@ def bronze_frame(
     match; NULL never matches), non-NULL season and week, bronze's columns,
     values untouched. Fails when the feed has no player-name column."""
     name = resolve_column(feed, spec.NAME_CANDIDATES, required=True)
-    chosen = parse_season_list(seasons)
-    df = feed
-    if chosen is not None:
-        df = df.where(F.col("season").isin(chosen))
-    if players is not None:
-        df = df.where(F.col(name).isin(list(players)))
-    df = df.where(F.col("season").isNotNull() & F.col("week").isNotNull())
+    df = filter_season(feed, parse_season_list(seasons))
+    df = drop_null_keys(filter_player(df, players, name))
     return select_existing(df, [name] + spec.BRONZE_COLUMNS)
 
 

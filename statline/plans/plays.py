@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from statline import spec
 from statline.functions.numeric import sum_or_zero
+from statline.operators.filters import drop_null_keys, filter_passer
 from statline.operators.versions import distinct_plays
 from statline.plans.layers import SILVER_SQL, feed_silver
 from statline.session import new_work_root
@@ -30,12 +31,7 @@ def passer_plays(plays: DataFrame, passers: Sequence[str] | None = None) -> Data
     """Distinct plays of the chosen passers (exact text; all non-NULL passers
     when ``None``) with known season and week."""
     cols = spec.PLAY_KEY + ["passer", "season", "week"] + spec.PASSER_MEASURES
-    picked = plays.select(*cols).where(F.col("season").isNotNull() & F.col("week").isNotNull())
-    if passers is None:
-        picked = picked.where(F.col("passer").isNotNull())
-    else:
-        picked = picked.where(F.col("passer").isin(list(passers)))
-    return distinct_plays(picked)
+    return distinct_plays(filter_passer(drop_null_keys(plays.select(*cols)), passers))
 
 
 def weekly_rollup(plays: DataFrame, keys: Sequence[str] = ("passer", "season", "week")) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,3 +53,24 @@ def scan_plays(spark: SparkSession, data_dir: str, seasons=None) -> DataFrame:
     df = read_table(spark, data_dir, "play_feed")
     chosen = parse_season_list(seasons)
     return df if chosen is None else df.where(F.col("season").isin(chosen))
+
+
+class NoBronzeData(FileNotFoundError):
+    """Bronze has no data yet; run the ingest first."""
+
+
+def scan_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``season=*/week=*`` partition of a bronze folder, with the schema
+    merged across files. Fails clearly when nothing has been landed."""
+    try:
+        df = spark.read.option("mergeSchema", "true").parquet(path)
+    except AnalysisException as err:
+        raise NoBronzeData(f"no bronze data in {path}; run the bronze ingest first") from err
+    if not df.columns:
+        raise NoBronzeData(f"no bronze data in {path}; run the bronze ingest first")
+    return df
+
+
+def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """A published catalog table, such as ``gold.player_weekly``."""
+    return spark.table(name)

@@ -36,3 +36,33 @@ def test_register_table(spark, tmp_root):
     storage.write_snapshot(gold, f"{tmp_root}/gold", ["season"])
     storage.register_table(spark, "gold.player_weekly", f"{tmp_root}/gold", f"{tmp_root}/catalog", partitioned=True)
     assert spark.table("gold.player_weekly").count() == 1
+
+
+def test_scan_bronze_fails_clearly_when_empty(spark, tmp_root):
+    import os
+
+    import pytest
+
+    from statline.sources.tables import NoBronzeData, scan_bronze
+
+    with pytest.raises(NoBronzeData):
+        scan_bronze(spark, f"{tmp_root}/missing")
+    os.makedirs(f"{tmp_root}/empty")
+    with pytest.raises(NoBronzeData):
+        scan_bronze(spark, f"{tmp_root}/empty")
+    schema = "player_id string, v bigint, season bigint, week bigint"
+    storage.write_partitioned(spark.createDataFrame([("p", 1, 2024, 1)], schema), f"{tmp_root}/b", ["season", "week"])
+    assert scan_bronze(spark, f"{tmp_root}/b").count() == 1
+
+
+def test_filters_and_timeline(spark):
+    from statline.operators import filters
+
+    df = spark.createDataFrame(
+        [("b", 2024, 2, "Bo"), ("a", 2024, None, "Al"), ("a", 2023, 5, None), ("a", 2024, 1, "Al ")],
+        "player_id string, season bigint, week bigint, name string",
+    )
+    assert [r["week"] for r in filters.sort_timeline(df).collect()] == [5, 1, None, 2]
+    assert filters.drop_null_keys(df).count() == 3
+    assert filters.filter_player(df, ["Al"], "name").count() == 1
+    assert sorted(r["season"] for r in filters.latest_season(df).collect()) == [2024, 2024, 2024]
