@@ -88,9 +88,10 @@ def key_stats(
     )
 
 
-def report_from_key_stats(stats: DataFrame) -> DataFrame:
-    """Reduce per-key statistics to the six-row report, in check order."""
-    totals = stats.agg(
+def totals_from_key_stats(stats: DataFrame) -> DataFrame:
+    """One row of the six counts: rows, keys seen more than once, NULL key
+    cells and rows breaking each bound."""
+    return stats.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
         F.count_if(F.col("rows") > 1).alias("dup_keys"),
         F.coalesce(F.sum("null_keys"), F.lit(0)).alias("null_keys"),
@@ -98,6 +99,10 @@ def report_from_key_stats(stats: DataFrame) -> DataFrame:
         F.coalesce(F.sum("bad_week"), F.lit(0)).alias("bad_week"),
         F.coalesce(F.sum("bad_total"), F.lit(0)).alias("bad_total"),
     )
+
+
+def report_from_totals(totals: DataFrame) -> DataFrame:
+    """The six-row report, in check order, from one row of counts."""
     counts = [
         F.when(F.col("rows") == 0, 1).otherwise(0),
         F.col("dup_keys"),
@@ -120,6 +125,11 @@ def report_from_key_stats(stats: DataFrame) -> DataFrame:
     )
 
 
+def report_from_key_stats(stats: DataFrame) -> DataFrame:
+    """Reduce per-key statistics to the six-row report, in check order."""
+    return report_from_totals(totals_from_key_stats(stats))
+
+
 def quality_report(
     df: DataFrame,
     keys: Sequence[str] | None = None,

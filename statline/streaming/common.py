@@ -28,6 +28,13 @@ def keys_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
+def rows_in_partitions(current: DataFrame, updated: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows of ``current`` in the partitions ``updated`` has rows for; NULL
+    partition values match NULL."""
+    parts = updated.select(*partition_by).distinct()
+    return current.join(parts, keys_match(current, parts, partition_by), "left_semi")
+
+
 def replace_rows(
     spark: SparkSession,
     updated: DataFrame,
@@ -35,24 +42,24 @@ def replace_rows(
     schema: T.StructType,
     keys: Sequence[str],
     stage_path: str,
-    partition_by: str = "season",
+    partition_by: Sequence[str] = ("season",),
 ) -> None:
     """Upsert ``updated`` into a table partitioned by ``partition_by``: rows of
     the same keys are replaced, other rows of the touched partitions stay, and
     other partitions are not read or written. Staged first, because a table
     cannot be overwritten by a query that reads it."""
+    partition_by = list(partition_by)
     updated = updated.select(*schema.fieldNames())
     current = storage.read_parquet_or_none(spark, table_path, schema)
     if current is None:
         merged = updated
     else:
-        parts = updated.select(partition_by).distinct()
-        in_parts = current.join(parts, current[partition_by].eqNullSafe(parts[partition_by]), "left_semi")
+        in_parts = rows_in_partitions(current, updated, partition_by)
         merged = in_parts.join(updated, keys_match(in_parts, updated, keys), "left_anti").unionByName(updated)
-    storage.write_partitioned(merged, stage_path, [partition_by])
+    storage.write_partitioned(merged, stage_path, partition_by)
     staged = storage.read_parquet_or_none(spark, stage_path, schema)
     if staged is not None:
-        storage.write_partitioned(staged, table_path, [partition_by])
+        storage.write_partitioned(staged, table_path, partition_by)
 
 
 def zero_if_null(c: str) -> Column:

@@ -93,7 +93,7 @@ def stream_passer_rollup(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         stage = f"{rollup_dir}_staging/batch={batch_id}-{uuid.uuid4().hex[:8]}"
-        replace_rows(batch.sparkSession, batch, rollup_dir, ROLLUP_SCHEMA, ROLLUP_KEYS, stage)
+        replace_rows(batch.sparkSession, batch, rollup_dir, ROLLUP_SCHEMA, ROLLUP_KEYS, stage, ["season", "week"])
 
     writer = changed.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     run_until_caught_up(writer)
