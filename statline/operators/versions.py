@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statline.session import shared_dir
+
 _ORDER_PREFIX = "__order_"
 
 
@@ -36,6 +38,60 @@ def distinct_plays(plays: DataFrame, key: Sequence[str] = ("game_id", "play_id")
     return plays.dropDuplicates(list(key))
 
 
+def adjacent_rows(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    columns: Sequence[str],
+    prefix: str,
+    following: bool = False,
+) -> DataFrame:
+    """Each row of ``df`` with ``columns`` of the key's previous row in
+    ``time_col`` order (``following=True``: the next row), as ``prefix`` +
+    name; NULL where the key has no such row. ``df`` must be distinct on
+    ``keys`` and ``time_col``; NULL keys form groups of their own.
+
+    No key is gathered into one task. The rows are range-partitioned on
+    (keys, time), so a key with millions of versions spans several
+    partitions; each partition is ordered on its own, and the neighbour of a
+    partition's first row comes from a table of each partition's last row
+    (one row per partition). The range-partitioned rows are checkpointed so
+    that every use sees the same partition numbers.
+    """
+    keys = list(keys)
+    carried = list(dict.fromkeys(keys + [time_col] + list(columns)))
+    time_order = F.col(time_col).desc_nulls_last() if following else F.col(time_col).asc_nulls_first()
+    order = [F.col(k).asc_nulls_first() for k in keys] + [time_order]
+    shared_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
+
+    in_part = Window.partitionBy("__part").orderBy(*order)
+    local = ranged.select(
+        "*",
+        F.row_number().over(in_part).alias("__pos"),
+        *[F.lag(c).over(in_part).alias(f"__lag_{c}") for c in carried],
+    )
+    last_in_part = local.groupBy("__part").agg(
+        F.max_by(F.struct(*[F.col(c) for c in carried]), "__pos").alias("__last")
+    )
+    # One row per partition of the range sort, so this window and the
+    # broadcast below are bounded by the partition count, not the data.
+    before = last_in_part.select(
+        "__part", F.lag("__last").over(Window.orderBy("__part")).alias("__before")
+    )
+    stitched = local.join(F.broadcast(before), "__part", "left")
+    first = F.col("__pos") == 1
+    neighbour = {c: F.when(first, F.col(f"__before.{c}")).otherwise(F.col(f"__lag_{c}")) for c in carried}
+    same_key = F.lit(True)
+    for k in keys:
+        same_key = same_key & neighbour[k].eqNullSafe(F.col(k))
+    same_key = same_key & neighbour[time_col].isNotNull()
+    return stitched.select(
+        *df.columns,
+        *[F.when(same_key, neighbour[c]).alias(f"{prefix}{c}") for c in carried if c not in keys],
+    )
+
+
 def version_history(
     df: DataFrame,
     keys: Sequence[str],
@@ -48,11 +104,12 @@ def version_history(
     """
     keys = list(keys)
     versions = df.dropDuplicates(keys + [time_col])
-    w = Window.partitionBy(*keys).orderBy(time_col)
+    nxt = adjacent_rows(versions, keys, time_col, [], "__next_", following=True)
     return (
-        versions.withColumn("valid_from", F.col(time_col))
-        .withColumn("valid_to", F.lead(time_col).over(w))
+        nxt.withColumn("valid_from", F.col(time_col))
+        .withColumn("valid_to", F.col(f"__next_{time_col}"))
         .withColumn("is_current", F.col("valid_to").isNull())
+        .drop(f"__next_{time_col}")
     )
 
 
@@ -67,10 +124,8 @@ def changed_columns(
     keys = list(keys)
     compared = sorted(c for c in df.columns if c not in keys and c != time_col)
     versions = df.dropDuplicates(keys + [time_col])
-    w = Window.partitionBy(*keys).orderBy(time_col)
-    prev = {c: F.lag(c).over(w) for c in compared + [time_col]}
+    with_prev = adjacent_rows(versions, keys, time_col, compared, "__prev_")
     diffs = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"__prev_{c}")), F.lit(c)) for c in compared])
-    with_prev = versions.select(*keys, time_col, *compared, *[prev[c].alias(f"__prev_{c}") for c in prev])
     return with_prev.where(F.col(f"__prev_{time_col}").isNotNull()).select(
         *keys,
         F.col(f"__prev_{time_col}").alias(f"previous_{time_col}"),

@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 
 # Settings every statline session uses: adaptive execution (coalescing,
 # skew-join splitting and rebalance of skewed writes), UTC session time and a
-# RocksDB state store for the streaming jobs, whose state grows with the data.
+# RocksDB state store for the streaming jobs, whose state grows with the data;
+# checkpoint files are removed once nothing refers to them.
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -26,6 +27,7 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
