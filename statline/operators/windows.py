@@ -97,22 +97,29 @@ def longest_streak(
     )
 
 
-def missing_weeks(df: DataFrame, entity: Sequence[str] | None = None) -> DataFrame:
+def missing_weeks(df: DataFrame, entity: Sequence[str] | None = None, chunk: int = 1024) -> DataFrame:
     """Every week strictly between an entity's first and last week of a season
-    that has no row. The weeks of one player-season are bounded by the
-    calendar, so collecting them per group is safe."""
+    that has no row.
+
+    A season's span is cut into runs of ``chunk`` weeks that are spread over
+    tasks before they are expanded, so a far-out week value expands in
+    parallel; played weeks are removed with an anti join, not a per-season
+    collected set.
+    """
     entity = spec.ENTITY if entity is None else list(entity)
     part = entity + ["season"]
-    spans = df.groupBy(*part).agg(
-        F.min("week").alias("first"), F.max("week").alias("last"), F.collect_set("week").alias("played")
+    spans = df.groupBy(*part).agg(F.min("week").alias("first"), F.max("week").alias("last"))
+    starts = spans.where(F.col("last") - F.col("first") > 1).select(
+        *part,
+        "last",
+        F.explode(F.sequence(F.col("first") + 1, F.col("last") - 1, F.lit(chunk).cast("bigint"))).alias("start"),
     )
-    gaps = F.array_except(
-        F.when(F.col("last") - F.col("first") > 1, F.sequence(F.col("first") + 1, F.col("last") - 1)).otherwise(
-            F.array().cast("array<bigint>")
-        ),
-        F.col("played"),
+    candidates = starts.repartition(*part, "start").select(
+        *part, F.explode(F.sequence("start", F.least(F.col("start") + (chunk - 1), F.col("last") - 1))).alias("week")
     )
-    return spans.select(*part, F.explode(gaps).alias("week"))
+    played = df.select(*[F.col(c).alias(f"__played_{c}") for c in part + ["week"]])
+    same = [candidates[c].eqNullSafe(played[f"__played_{c}"]) for c in part + ["week"]]
+    return candidates.join(played, same, "left_anti")
 
 
 def season_zscores(
