@@ -47,6 +47,8 @@ CASES = [
     (reports.player_season_totals, reports.PLAYER_SEASON_TOTALS_SQL),
     (reports.season_leaderboard, reports.SEASON_LEADERBOARD_SQL),
     (reports.team_week_totals, reports.TEAM_WEEK_TOTALS_SQL),
+    (reports.season_efficiency, reports.SEASON_EFFICIENCY_SQL),
+    (reports.team_season_leaders, reports.TEAM_SEASON_LEADERS_SQL),
     (reports.opponent_splits, reports.OPPONENT_SPLITS_SQL),
     (reports.week_over_week_change, reports.WEEK_OVER_WEEK_CHANGE_SQL),
     (reports.yardage_streaks, reports.YARDAGE_STREAKS_SQL),
