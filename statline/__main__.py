@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from statline.operators.quality import QualityGateError
+from statline.operators.quality import QualityGateError, failed_checks
 from statline.plans import pipeline
 from statline.session import build_session
 from statline.sources.tables import read_table
@@ -63,7 +63,13 @@ def main(argv: list[str] | None = None) -> int:
             )
             outcomes.orderBy("request_id").show(truncate=False)
         elif args.command == "landing":
-            landing.landing_stream_refresh(spark, args.landing, args.root, args.checkpoint, max_files=args.max_files)
+            report = landing.landing_stream_refresh(
+                spark, args.landing, args.root, args.checkpoint, max_files=args.max_files
+            )
+            if report is not None:
+                report.show(truncate=False)
+                if failed_checks(report):
+                    return 2
     except QualityGateError as err:
         err.report.show(truncate=False)
         print(str(err), file=sys.stderr)

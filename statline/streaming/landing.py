@@ -3,15 +3,21 @@ merged into the pipeline as they arrive.
 
 Each micro-batch keeps its lines in bronze, turns them into silver versions
 published at their landing time, merges those into the touched seasons of
-silver (the latest version of a player-week wins, whatever its age), rebuilds
-gold for those seasons and validates before publishing. The merge is a
-``max`` over versions, so replaying a batch or reading files in any order
-gives the same silver; with the file source's checkpoint every file is read
-once. No watermark: corrections of any age count.
+silver (the latest version of a player-week wins, whatever its age) and
+rebuilds gold for those seasons, so a batch costs what its seasons cost. Once
+the stream has caught up, gold is validated and published once for all of
+the run's batches rather than copied after every batch. A mark of the last
+merged batch makes a publication missed by a crash happen on the next call.
+The merge is a ``max`` over versions, so replaying a batch or reading files
+in any order gives the same silver; with the file source's checkpoint every
+file is read once. No watermark: corrections of any age count.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,14 +41,25 @@ def read_landing_stream(spark: SparkSession, landing_dir: str, max_files: int |
     return reader.csv(landing_dir)
 
 
-def apply_landed_batch(
-    spark: SparkSession,
-    layout: pipeline.Layout,
-    lines: DataFrame,
-    batch_id: int,
-    bounds: quality.Bounds = quality.Bounds(),
-) -> None:
-    """Merge one batch of landed lines into bronze, silver and gold."""
+def _mark_path(layout: pipeline.Layout, name: str) -> str:
+    return f"{layout.root}/landing_marks/{name}"
+
+
+def _read_mark(spark: SparkSession, path: str) -> str | None:
+    try:
+        row = spark.read.schema("mark string").json(path).first()
+    except AnalysisException:
+        return None
+    return row["mark"] if row else None
+
+
+def _write_mark(spark: SparkSession, path: str, mark: str) -> None:
+    spark.createDataFrame([(mark,)], "mark string").coalesce(1).write.mode("overwrite").json(path)
+
+
+def apply_landed_batch(spark: SparkSession, layout: pipeline.Layout, lines: DataFrame, batch_id: int) -> None:
+    """Merge one batch of landed lines into bronze, silver and gold, then
+    mark gold as changed since its last publication."""
     pipeline.append_landed(spark, layout, lines, batch_id)
     kept = storage.read_parquet_or_none(spark, layout.bronze_landed, pipeline.landed_store_schema())
     if kept is None:
@@ -55,7 +72,23 @@ def apply_landed_batch(
         return
     pipeline.upsert_silver(spark, layout, versions, seasons)
     pipeline.rebuild_gold(spark, layout, seasons)
-    pipeline.validate_and_publish(spark, layout, pipeline.new_run_id(), bounds, on_failure="keep")
+    _write_mark(spark, _mark_path(layout, "merged"), f"{batch_id}-{uuid.uuid4().hex}")
+
+
+def publish_merged(
+    spark: SparkSession, layout: pipeline.Layout, bounds: quality.Bounds = quality.Bounds()
+) -> DataFrame | None:
+    """Validate and publish gold if landed batches changed it since the last
+    publication; returns the check report, or ``None`` when nothing changed.
+    A failed check leaves the published gold as it was and is retried on the
+    next call."""
+    merged = _read_mark(spark, _mark_path(layout, "merged"))
+    if merged is None or merged == _read_mark(spark, _mark_path(layout, "published")):
+        return None
+    report = pipeline.validate_and_publish(spark, layout, pipeline.new_run_id(), bounds, on_failure="keep")
+    if not quality.failed_checks(report):
+        _write_mark(spark, _mark_path(layout, "published"), merged)
+    return report
 
 
 def landing_stream_refresh(
@@ -65,15 +98,17 @@ def landing_stream_refresh(
     checkpoint: str,
     bounds: quality.Bounds = quality.Bounds(),
     max_files: int | None = None,
-) -> None:
-    """Process every landed file not yet seen, then stop; call again after
-    new files land. ``root`` holds a pipeline built by
-    :func:`statline.plans.pipeline.run_pipeline`."""
+) -> DataFrame | None:
+    """Process every landed file not yet seen, then validate and publish
+    gold once; returns the check report, or ``None`` when no batch changed
+    gold. Call again after new files land. ``root`` holds a pipeline
+    built by :func:`statline.plans.pipeline.run_pipeline`."""
     layout = pipeline.Layout(root)
     lines = read_landing_stream(spark, landing_dir, max_files)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_landed_batch(batch.sparkSession, layout, batch, batch_id, bounds)
+        apply_landed_batch(batch.sparkSession, layout, batch, batch_id)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     run_until_caught_up(writer)
+    return publish_merged(spark, layout, bounds)

@@ -58,3 +58,63 @@ def test_passer_rollup_stream_drops_redelivered_plays(spark, tmp_root):
     batch = batch_plays.weekly_rollup(batch_plays.passer_plays(spark.createDataFrame(rows, schema)))
     assert got == sorted(tuple(r) for r in batch.collect())
     assert got == [("A.B", 2024, 1, 10.0, 1.0, 3.0, 0.0), ("C.D", 2024, 2, 0.0, 0.0, 0.0, 0.0)]
+
+
+def test_landing_stream_publishes_once_per_run_and_recovers(spark, tmp_root):
+    from statline.plans import pipeline
+    from statline.streaming import landing
+
+    schema = (
+        "player_display_name string, player_id string, season bigint, week bigint, passing_yards double, "
+        "rushing_yards double, published_at timestamp"
+    )
+    feed = spark.createDataFrame(
+        [("Ann Lee", "p1", 2024, 1, 100.0, 5.0, T0), ("Ann Lee", "p1", 2024, 2, 150.0, 5.0, T0), ("Bo Ray", "p2", 2023, 1, 10.0, 50.0, T0)],
+        schema,
+    )
+    root, landing_dir, ckpt = f"{tmp_root}/lake", f"{tmp_root}/landing", f"{tmp_root}/ckpt"
+    layout = pipeline.Layout(root)
+    pipeline.run_pipeline(spark, feed, root)
+    first = pipeline.published_version(spark, layout)
+
+    def land(rows, files):
+        for i in range(files):
+            part = [r for j, r in enumerate(rows) if j % files == i]
+            spark.createDataFrame(part, pipeline.LANDED_SCHEMA).coalesce(1).write.mode("append").options(
+                **landing.LANDING_CSV_WRITE_OPTIONS
+            ).csv(landing_dir)
+
+    later = T0 + dt.timedelta(days=3)
+    # Made-up landed lines: a correction of week 1 and a new week 3, in two files.
+    land(
+        [
+            (later, "a.csv", 1, "Ann Lee", "p1", "2024", "1", "X", "300", "0", "0", None, "0", "0", "0"),
+            (later, "b.csv", 1, "Ann Lee", "p1", "2024", "3", "Y", "90", "1", "0", "4", "10", "0", "0"),
+        ],
+        2,
+    )
+    report = landing.landing_stream_refresh(spark, landing_dir, root, ckpt, max_files=1)
+    assert report is not None and all(r["passed"] for r in report.collect())
+    second = pipeline.published_version(spark, layout)
+    assert second != first
+    published = sorted((r["season"], r["week"], r["total_yards"]) for r in spark.read.parquet(layout.published_gold(second)).where("player_id = 'p1'").collect())
+    assert published == [(2024, 1, 300), (2024, 2, 155), (2024, 3, 100)]
+    # Two batches ran but gold was published once: one version after the first.
+    versions = spark.read.format("binaryFile").load(f"{root}/published/gold").select("path").collect()
+    assert len({p["path"].split("/v=")[1].split("/")[0] for p in versions}) == 2
+
+    # Nothing new: no publication.
+    assert landing.landing_stream_refresh(spark, landing_dir, root, ckpt) is None
+    assert pipeline.published_version(spark, layout) == second
+
+    # A batch merged without its publication (as after a crash) is published
+    # by the next call even when no file is new.
+    extra = spark.createDataFrame(
+        [(later, "c.csv", 1, "Bo Ray", "p2", "2023", "2", "Z", "5", "0", "0", None, "5", "0", "0")], pipeline.LANDED_SCHEMA
+    )
+    landing.apply_landed_batch(spark, layout, extra, 99)
+    assert pipeline.published_version(spark, layout) == second
+    assert landing.landing_stream_refresh(spark, landing_dir, root, ckpt) is not None
+    third = pipeline.published_version(spark, layout)
+    assert third != second
+    assert spark.read.parquet(layout.published_gold(third)).where("player_id = 'p2'").count() == 2
