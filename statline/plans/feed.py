@@ -114,7 +114,7 @@ def changed_weeks_since(spark: SparkSession, data_dir: str, since: datetime = DE
 # Reference SQL (DuckDB) over the landed tables.
 
 
-def _checks_sql(source: str, total: str) -> str:
+def quality_checks_sql(source: str, total: str) -> str:
     return f"""
 WITH src AS (SELECT player_id, season, week, {total} AS total FROM ({source}) s),
 agg AS (
@@ -137,9 +137,9 @@ SELECT "check", CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM (
 """
 
 
-VALIDATE_GOLD_SQL = _checks_sql(GOLD_SQL, "total_yards")
+VALIDATE_GOLD_SQL = quality_checks_sql(GOLD_SQL, "total_yards")
 
-FEED_QUALITY_REPORT_SQL = _checks_sql(
+FEED_QUALITY_REPORT_SQL = quality_checks_sql(
     "SELECT * FROM player_weeks",
     "CASE WHEN isnan(passing_yards) OR isnan(rushing_yards) THEN NULL ELSE passing_yards + rushing_yards END",
 )
