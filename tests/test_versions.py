@@ -1,11 +1,14 @@
-"""Version history and change audit against a plain-Python build, with one
-key holding most of the versions so that it spans several partitions."""
+"""Version history, change audit and neighbouring rows against plain-Python
+builds, with one key holding most of the versions so that it spans several
+partitions, and on random versions over random partition counts."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from statline.operators.versions import adjacent_rows, changed_columns, version_history
@@ -88,3 +91,41 @@ def test_no_window_is_partitioned_by_the_key(spark):
     text = plan_text(changed_columns(df, KEYS), "simple")
     assert "hashpartitioning(player_id" not in text
     assert "Window" in text
+
+
+key_value = st.one_of(st.none(), st.sampled_from(["a", "b", "hot"]))
+version = st.tuples(key_value, st.sampled_from([1, 2]), st.integers(0, 60), st.one_of(st.none(), st.integers(0, 3)))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(version, max_size=60), parts=st.integers(1, 9), following=st.booleans())
+def test_adjacent_rows_match_brute_force(spark, rows, parts, following):
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        df = spark.createDataFrame(
+            [(k, w, T0 + dt.timedelta(minutes=m), v) for k, w, m, v in rows], "k string, w bigint, t timestamp, v bigint"
+        ).dropDuplicates(["k", "w", "t"])
+        out = adjacent_rows(df, ["k", "w"], "t", ["v"], "__n_", following=following)
+        got = {(r["k"], r["w"], r["t"]): (r["__n_t"], r["__n_v"]) for r in out.collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    first = {}
+    for k, w, m, v in rows:
+        first.setdefault((k, w, T0 + dt.timedelta(minutes=m)), v)
+    by_key = {}
+    for (k, w, t) in first:
+        by_key.setdefault((k, w), []).append(t)
+    want = {}
+    for (k, w), times in by_key.items():
+        times.sort(reverse=following)
+        for i, t in enumerate(times):
+            nt = times[i - 1] if i > 0 else None
+            want[(k, w, t)] = (nt, None if nt is None else first[(k, w, nt)])
+    # Which copy of a (k, w, t) survives deduplication is arbitrary, so only
+    # compare values where every copy agrees.
+    agreed = {key for key in first if len({v for k, w, m, v in rows if (k, w, T0 + dt.timedelta(minutes=m)) == key}) == 1}
+    assert set(got) == set(want)
+    for key, (nt, nv) in want.items():
+        assert got[key][0] == nt
+        if nt is not None and (key[0], key[1], nt) in agreed:
+            assert got[key][1] == nv
