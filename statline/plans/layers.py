@@ -164,7 +164,7 @@ def ingest_bronze(
     feed = read_table(spark, data_dir, "player_weeks")
     bronze = bronze_frame(feed, seasons, players)
     path = f"{root}/bronze"
-    storage.write_partitioned(bronze, path, ["season", "week"])
+    storage.write_partitioned(bronze, path, ["season", "week"], sort_by=spec.FILE_ORDER)
     back = storage.read_parquet_or_none(spark, path, bronze.schema)
     return back if back is not None else spark.createDataFrame([], bronze.schema)
 
@@ -186,7 +186,7 @@ def build_silver(spark: SparkSession, data_dir: str, root: str | None = None) ->
     root = root or new_work_root(spark, "build_silver")
     silver = feed_silver(spark, data_dir)
     path = f"{root}/silver"
-    storage.write_snapshot(silver, path, ["season"])
+    storage.write_snapshot(silver, path, ["season"], sort_by=spec.FILE_ORDER)
     storage.register_table(spark, SILVER_TABLE, path, f"{root}/catalog", partitioned=True)
     return storage.read_partitioned(spark, path, silver.schema)
 
@@ -197,7 +197,7 @@ def build_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> D
     root = root or new_work_root(spark, "build_gold")
     gold = feed_gold(spark, data_dir)
     path = f"{root}/gold"
-    storage.write_snapshot(gold, path, ["season"])
+    storage.write_snapshot(gold, path, ["season"], sort_by=spec.FILE_ORDER)
     storage.register_table(spark, GOLD_TABLE, path, f"{root}/catalog", partitioned=True)
     back = storage.read_partitioned(spark, path, spec.GOLD_SCHEMA)
     storage.export_csv(back, f"{root}/gold_csv")

@@ -131,11 +131,11 @@ def merge_into_bronze(
         kept = in_parts.join(new.select(*spec.KEYS).distinct(), spec.KEYS, "left_anti")
         merged = kept.unionByName(new)
     stage = layout.staging("bronze")
-    storage.write_partitioned(merged, stage, ["season", "week"])
+    storage.write_partitioned(merged, stage, ["season", "week"], sort_by=spec.FILE_ORDER)
     staged = storage.read_parquet_or_none(spark, stage, new.schema)
     if staged is None:
         return spark.createDataFrame([], "season bigint, week bigint, rows bigint")
-    storage.write_partitioned(staged, layout.bronze, ["season", "week"])
+    storage.write_partitioned(staged, layout.bronze, ["season", "week"], sort_by=spec.FILE_ORDER)
     return staged.groupBy("season", "week").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -167,9 +167,9 @@ def rebuild_silver(
         return
     silver = keep_latest_versions(versions)
     if seasons is None:
-        storage.write_snapshot(silver, layout.silver, ["season"])
+        storage.write_snapshot(silver, layout.silver, ["season"], sort_by=spec.FILE_ORDER)
     else:
-        storage.write_partitioned(silver, layout.silver, ["season"])
+        storage.write_partitioned(silver, layout.silver, ["season"], sort_by=spec.FILE_ORDER)
     storage.register_table(spark, SILVER_TABLE, layout.silver, layout.catalog, partitioned=True)
 
 
@@ -187,10 +187,10 @@ def upsert_silver(spark: SparkSession, layout: Layout, versions: DataFrame, seas
     rows = incoming if current is None else current.unionByName(incoming)
     merged = keep_latest_versions(rows)
     stage = layout.staging("silver")
-    storage.write_partitioned(merged, stage, ["season"])
+    storage.write_partitioned(merged, stage, ["season"], sort_by=spec.FILE_ORDER)
     staged = storage.read_parquet_or_none(spark, stage, silver_lineage_schema())
     if staged is not None:
-        storage.write_partitioned(staged, layout.silver, ["season"])
+        storage.write_partitioned(staged, layout.silver, ["season"], sort_by=spec.FILE_ORDER)
         storage.register_table(spark, SILVER_TABLE, layout.silver, layout.catalog, partitioned=True)
 
 
@@ -202,9 +202,9 @@ def rebuild_gold(spark: SparkSession, layout: Layout, seasons: Sequence[int] | N
         return
     gold = gold_frame(silver.select(*silver_columns(silver)))
     if seasons is None:
-        storage.write_snapshot(gold, layout.gold, ["season"])
+        storage.write_snapshot(gold, layout.gold, ["season"], sort_by=spec.FILE_ORDER)
     else:
-        storage.write_partitioned(gold, layout.gold, ["season"])
+        storage.write_partitioned(gold, layout.gold, ["season"], sort_by=spec.FILE_ORDER)
 
 
 def read_gold(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -216,7 +216,7 @@ def publish_gold(spark: SparkSession, layout: Layout, version: str) -> None:
     """Copy the current gold to a new published version with its CSV export,
     then point the pointer file and the catalog table at it."""
     gold = read_gold(spark, layout)
-    storage.write_snapshot(gold, layout.published_gold(version), ["season"])
+    storage.write_snapshot(gold, layout.published_gold(version), ["season"], sort_by=spec.FILE_ORDER)
     published = storage.read_partitioned(spark, layout.published_gold(version), spec.GOLD_SCHEMA)
     storage.export_csv(published, layout.published_csv(version))
     spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(layout.pointer)
@@ -276,7 +276,7 @@ def run_pipeline(
     layout = Layout(root)
     run_id = new_run_id()
     bronze = bronze_frame(feed, seasons)
-    storage.write_partitioned(bronze, layout.bronze, ["season", "week"])
+    storage.write_partitioned(bronze, layout.bronze, ["season", "week"], sort_by=spec.FILE_ORDER)
     rebuild_silver(spark, layout, bronze.schema)
     rebuild_gold(spark, layout)
     counts = layer_counts(spark, layout, bronze.schema)

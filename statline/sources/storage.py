@@ -34,16 +34,20 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite") -> None:
+def write_partitioned(
+    df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite", sort_by: Sequence[str] = ()
+) -> None:
     """Write Parquet partitioned by ``by``. In overwrite mode only the
-    partitions that receive rows are replaced; empty input changes nothing."""
-    (
-        df.hint("rebalance", *by)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by)
-        .parquet(path)
-    )
+    partitions that receive rows are replaced; empty input changes nothing.
+    With ``sort_by``, rows inside each file are ordered by those columns, so
+    Parquet row-group statistics let a filter on them skip most of a file."""
+    out = df.hint("rebalance", *by)
+    sort_by = [c for c in sort_by if c not in by and c in df.columns]
+    if sort_by:
+        # Partition columns lead, so the writer keeps this order instead of
+        # sorting again by the partition columns alone.
+        out = out.sortWithinPartitions(*by, *sort_by)
+    out.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -52,13 +56,16 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a whole Parquet dataset."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
+    """Replace a whole Parquet dataset; ``sort_by`` as in
+    :func:`write_partitioned`."""
+    out = df.hint("rebalance", *partition_by) if partition_by else df
+    sort_by = [c for c in sort_by if c not in partition_by and c in df.columns]
+    if sort_by:
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
-        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").option(
-            "partitionOverwriteMode", "static"
-        ).partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 

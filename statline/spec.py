@@ -140,6 +140,11 @@ MAX_WEEK = 22
 # only as a default parameter of single-player views.
 FEATURED_PLAYER_ID = "00-0047110"
 
+# Order of rows inside the files of bronze, silver and gold: by player, so
+# that Parquet row-group statistics on player_id let a one-player lookup
+# skip most of a season.
+FILE_ORDER = ["player_id", "week"]
+
 # Play-feed measures summed by the passer rollups.
 PASSER_MEASURES = ["passing_yards", "pass_touchdown", "rushing_yards", "rush_touchdown"]
 PLAY_KEY = ["game_id", "play_id"]

@@ -66,3 +66,22 @@ def test_filters_and_timeline(spark):
     assert filters.drop_null_keys(df).count() == 3
     assert filters.filter_player(df, ["Al"], "name").count() == 1
     assert sorted(r["season"] for r in filters.latest_season(df).collect()) == [2024, 2024, 2024]
+
+
+def test_sorted_write_orders_rows_inside_each_file(spark, tmp_root):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    rows = [(f"p{(i * 7919) % 500:03d}", 2024 - i % 2, 1 + i % 5, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "player_id string, season bigint, week bigint, yards bigint").repartition(4)
+    storage.write_partitioned(df, f"{tmp_root}/t", ["season"], sort_by=["player_id", "week", "season"])
+    files = glob.glob(f"{tmp_root}/t/season=*/*.parquet")
+    assert files
+    for path in files:
+        t = pq.read_table(path).to_pylist()
+        keys = [(r["player_id"], r["week"]) for r in t]
+        assert keys == sorted(keys)
+    back = spark.read.parquet(f"{tmp_root}/t")
+    assert back.count() == 3000
+    assert sorted(tuple(r) for r in back.select("player_id", "season", "week", "yards").collect()) == sorted(rows)
