@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     req = sub.add_parser("requests", help="apply the logged refresh requests in order")
     req.add_argument("--data", required=True)
     req.add_argument("--root", required=True)
-    land = sub.add_parser("landing", help="merge newly landed record files, then stop")
+    land = sub.add_parser("landing", help="merge newly landed record files, publish gold once if it changed, then stop")
     land.add_argument("--landing", required=True)
     land.add_argument("--root", required=True)
     land.add_argument("--checkpoint", required=True)
