@@ -34,6 +34,16 @@ def test_week_filter_stays_above_the_window(spark, sf001):
     assert "EqualTo(week,10)" not in text
 
 
+def test_player_filter_reaches_the_feed_scan(spark, sf001):
+    text = plan_text(serving.weekly_detail(spark, sf001, "00-0000001", 2024))
+    assert "EqualTo(player_id,00-0000001)" in text
+
+
+def test_missing_weeks_joins_on_keys(spark, sf001):
+    text = plan_text(reports.missing_game_weeks(spark, sf001), "simple")
+    assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
 def test_rolling_means_share_one_window(spark, sf001):
     text = plan_text(layers.feed_gold(spark, sf001))
     assert text.count("Window (") == 1 or text.count(" Window ") == 1
