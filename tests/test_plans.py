@@ -1,6 +1,6 @@
 """Plan shape: filters reach the scan, columns are pruned, the rolling means
 share one window, top-k is limited before the shuffle, and no plan runs
-Python per row."""
+Python or a cross join."""
 
 from __future__ import annotations
 
@@ -59,11 +59,25 @@ def test_leaderboard_limits_each_task_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in text
 
 
-@pytest.mark.parametrize(
-    "query",
-    [layers.feed_gold, feed.validate_gold, feed.player_directory, plays.passer_season_rollup, plays.reconcile_plays_to_weeks,
-     reports.yardage_streaks, reports.missing_game_weeks, serving.kpi_labels, serving.trend_series],
-)
-def test_no_python_in_plans(spark, sf001, query):
+CROSS_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
+
+READ_ONLY_QUERIES = [
+    layers.feed_gold, layers.feed_silver, layers.dedupe_player_weeks, layers.completion_rates,
+    feed.validate_gold, feed.feed_quality_report, feed.player_week_history, feed.correction_audit,
+    feed.player_directory, feed.changed_weeks_since,
+    plays.passer_season_rollup, plays.game_team_box, plays.passer_name_collisions, plays.duplicate_play_report,
+    plays.late_arrival_report, plays.approx_distinct_passers, plays.reconcile_plays_to_weeks,
+    serving.player_seasons, serving.latest_season_rows, serving.last_game_per_season, serving.kpi_summary,
+    serving.kpi_labels, serving.trend_series, serving.weekly_detail, serving.week_breakdown,
+    reports.player_season_totals, reports.season_leaderboard, reports.team_week_totals, reports.opponent_splits,
+    reports.week_over_week_change, reports.yardage_streaks, reports.career_running_totals,
+    reports.missing_game_weeks, reports.weekly_outlier_flags, reports.approx_yards_quantiles,
+    reports.season_efficiency, reports.team_season_leaders,
+]
+
+
+@pytest.mark.parametrize("query", READ_ONLY_QUERIES, ids=[q.__name__ for q in READ_ONLY_QUERIES])
+def test_no_python_and_no_cross_join_in_plans(spark, sf001, query):
     text = plan_text(query(spark, sf001))
     assert not any(node in text for node in PYTHON_NODES)
+    assert not any(node in text for node in CROSS_NODES)
