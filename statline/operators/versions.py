@@ -29,7 +29,7 @@ def latest_version(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     order_cols = [(F.col(o) if isinstance(o, str) else o).alias(f"{_ORDER_PREFIX}{i}") for i, o in enumerate(order_by)]
     others = [c for c in df.columns if c not in keys]
     best = F.max(F.struct(*order_cols, *[F.col(c) for c in others])).alias("__best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__best.{c}").alias(c) for c in others]).select(*df.columns)
+    return df.groupBy(*keys).agg(best).select(*keys, "__best.*").select(*df.columns)
 
 
 def distinct_plays(plays: DataFrame, key: Sequence[str] = ("game_id", "play_id")) -> DataFrame:
