@@ -187,7 +187,7 @@ def build_silver(spark: SparkSession, data_dir: str, root: str | None = None) ->
     silver = feed_silver(spark, data_dir)
     path = f"{root}/silver"
     storage.write_snapshot(silver, path, ["season"], sort_by=spec.FILE_ORDER)
-    storage.register_table(spark, SILVER_TABLE, path, f"{root}/catalog", partitioned=True)
+    storage.register_table(spark, SILVER_TABLE, path, f"{root}/catalog", silver.schema, ["season"])
     return storage.read_partitioned(spark, path, silver.schema)
 
 
@@ -198,7 +198,7 @@ def build_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> D
     gold = feed_gold(spark, data_dir)
     path = f"{root}/gold"
     storage.write_snapshot(gold, path, ["season"], sort_by=spec.FILE_ORDER)
-    storage.register_table(spark, GOLD_TABLE, path, f"{root}/catalog", partitioned=True)
+    storage.register_table(spark, GOLD_TABLE, path, f"{root}/catalog", spec.GOLD_SCHEMA, ["season"])
     back = storage.read_partitioned(spark, path, spec.GOLD_SCHEMA)
     storage.export_csv(back, f"{root}/gold_csv")
     return back

@@ -170,7 +170,7 @@ def rebuild_silver(
         storage.write_snapshot(silver, layout.silver, ["season"], sort_by=spec.FILE_ORDER)
     else:
         storage.write_partitioned(silver, layout.silver, ["season"], sort_by=spec.FILE_ORDER)
-    storage.register_table(spark, SILVER_TABLE, layout.silver, layout.catalog, partitioned=True)
+    storage.register_table(spark, SILVER_TABLE, layout.silver, layout.catalog, silver.schema, ["season"])
 
 
 def read_silver(spark: SparkSession, layout: Layout, seasons: Sequence[int] | None = None) -> DataFrame | None:
@@ -191,7 +191,7 @@ def upsert_silver(spark: SparkSession, layout: Layout, versions: DataFrame, seas
     staged = storage.read_parquet_or_none(spark, stage, silver_lineage_schema())
     if staged is not None:
         storage.write_partitioned(staged, layout.silver, ["season"], sort_by=spec.FILE_ORDER)
-        storage.register_table(spark, SILVER_TABLE, layout.silver, layout.catalog, partitioned=True)
+        storage.register_table(spark, SILVER_TABLE, layout.silver, layout.catalog, staged.schema, ["season"])
 
 
 def rebuild_gold(spark: SparkSession, layout: Layout, seasons: Sequence[int] | None = None) -> None:
@@ -220,7 +220,7 @@ def publish_gold(spark: SparkSession, layout: Layout, version: str) -> None:
     published = storage.read_partitioned(spark, layout.published_gold(version), spec.GOLD_SCHEMA)
     storage.export_csv(published, layout.published_csv(version))
     spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(layout.pointer)
-    storage.register_table(spark, GOLD_TABLE, layout.published_gold(version), layout.catalog, partitioned=True)
+    storage.register_table(spark, GOLD_TABLE, layout.published_gold(version), layout.catalog, spec.GOLD_SCHEMA, ["season"])
 
 
 def published_version(spark: SparkSession, layout: Layout) -> str | None:

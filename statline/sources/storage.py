@@ -74,14 +74,27 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str) -> None
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
 
 
-def register_table(spark: SparkSession, name: str, path: str, namespace_root: str, partitioned: bool = False) -> None:
-    """Point catalog table ``namespace.table`` at the Parquet data in ``path``,
-    replacing an earlier definition, and refresh cached metadata."""
+def register_table(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    namespace_root: str,
+    schema: T.StructType,
+    partition_by: Sequence[str] = (),
+) -> None:
+    """Point catalog table ``namespace.table`` at the Parquet data in ``path``
+    with the declared column types, replacing an earlier definition, register
+    its partitions and refresh cached metadata. Declaring the schema keeps
+    partition columns at their own type (discovery would read ``season=2024``
+    as an int)."""
     namespace, _, table = name.partition(".")
     ensure_namespace(spark, namespace, f"{namespace_root.rstrip('/')}/{namespace}.db")
-    spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{table}`")
-    spark.catalog.createTable(f"{namespace}.{table}", path=path, source="parquet")
-    if partitioned:
+    qualified = f"`{namespace}`.`{table}`"
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet{partitioned} LOCATION '{path}'")
+    if partition_by:
         spark.catalog.recoverPartitions(f"{namespace}.{table}")
     spark.catalog.refreshTable(f"{namespace}.{table}")
 

@@ -150,3 +150,16 @@ def test_silver_schema_types(spark):
     types = {f.name: f.dataType for f in silver.schema.fields}
     for c in spec.REQUIRED_NUMERIC + list(spec.TOTALS):
         assert types[c] == T.LongType(), c
+
+
+def test_gold_schema_types_computed_and_stored(spark, tmp_root):
+    from statline.plans import pipeline
+
+    want = [(f.name, f.dataType) for f in spec.GOLD_SCHEMA.fields]
+    gold = gold_frame(silver_frame(bronze_frame(golden_feed(spark))))
+    assert [(f.name, f.dataType) for f in gold.schema.fields] == want
+    pipeline.run_pipeline(spark, golden_feed(spark), tmp_root)
+    stored = spark.table("gold.player_weekly")
+    assert sorted((f.name, f.dataType.simpleString()) for f in stored.schema.fields) == sorted(
+        (n, t.simpleString()) for n, t in want
+    )

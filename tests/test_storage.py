@@ -34,8 +34,10 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_root):
 def test_register_table(spark, tmp_root):
     gold = spark.createDataFrame([("p", 2024, 1, "", "", 0, 0, 0, 0, 0, 0, 0, 0, 0, 0.0, 0.0, 0.0)], spec.GOLD_SCHEMA)
     storage.write_snapshot(gold, f"{tmp_root}/gold", ["season"])
-    storage.register_table(spark, "gold.player_weekly", f"{tmp_root}/gold", f"{tmp_root}/catalog", partitioned=True)
-    assert spark.table("gold.player_weekly").count() == 1
+    storage.register_table(spark, "gold.player_weekly", f"{tmp_root}/gold", f"{tmp_root}/catalog", spec.GOLD_SCHEMA, ["season"])
+    table = spark.table("gold.player_weekly")
+    assert table.count() == 1
+    assert dict((f.name, f.dataType) for f in table.schema.fields) == dict((f.name, f.dataType) for f in spec.GOLD_SCHEMA.fields)
 
 
 def test_scan_bronze_fails_clearly_when_empty(spark, tmp_root):
