@@ -69,9 +69,14 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = (), s
     writer.parquet(path)
 
 
+def _sql_text(value: str) -> str:
+    """``value`` as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def ensure_namespace(spark: SparkSession, namespace: str, location: str) -> None:
     """Create the catalog namespace if it is missing."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_sql_text(location)}")
 
 
 def register_table(
@@ -93,7 +98,7 @@ def register_table(
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet{partitioned} LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet{partitioned} LOCATION {_sql_text(path)}")
     if partition_by:
         spark.catalog.recoverPartitions(f"{namespace}.{table}")
     spark.catalog.refreshTable(f"{namespace}.{table}")

@@ -87,3 +87,11 @@ def test_sorted_write_orders_rows_inside_each_file(spark, tmp_root):
     back = spark.read.parquet(f"{tmp_root}/t")
     assert back.count() == 3000
     assert sorted(tuple(r) for r in back.select("player_id", "season", "week", "yards").collect()) == sorted(rows)
+
+
+def test_register_table_at_a_path_with_a_quote(spark, tmp_root):
+    gold = spark.createDataFrame([("p", 2023, 2, "", "", 0, 0, 0, 0, 0, 0, 0, 0, 0, 0.0, 0.0, 0.0)], spec.GOLD_SCHEMA)
+    path = f"{tmp_root}/it's gold"
+    storage.write_snapshot(gold, path, ["season"])
+    storage.register_table(spark, "gold.quoted", path, f"{tmp_root}/cat'alog", spec.GOLD_SCHEMA, ["season"])
+    assert [tuple(r) for r in spark.table("gold.quoted").select("player_id", "season").collect()] == [("p", 2023)]
