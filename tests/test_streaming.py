@@ -118,3 +118,24 @@ def test_landing_stream_publishes_once_per_run_and_recovers(spark, tmp_root):
     third = pipeline.published_version(spark, layout)
     assert third != second
     assert spark.read.parquet(layout.published_gold(third)).where("player_id = 'p2'").count() == 2
+
+
+def test_landing_stream_keeps_published_gold_when_a_check_fails(spark, tmp_root):
+    from statline.plans import pipeline
+    from statline.streaming import landing
+
+    schema = "player_display_name string, player_id string, season bigint, week bigint, passing_yards double, published_at timestamp"
+    feed = spark.createDataFrame([("Ann Lee", "p1", 2024, 1, 100.0, T0)], schema)
+    root, landing_dir, ckpt = f"{tmp_root}/lake", f"{tmp_root}/landing", f"{tmp_root}/ckpt"
+    layout = pipeline.Layout(root)
+    pipeline.run_pipeline(spark, feed, root)
+    first = pipeline.published_version(spark, layout)
+    # A made-up landed line with negative yards breaks total_yards_non_negative.
+    bad = [(T0 + dt.timedelta(days=1), "a.csv", 1, "Ann Lee", "p1", "2024", "2", "X", "-40", "0", "0", None, "0", "0", "0")]
+    spark.createDataFrame(bad, pipeline.LANDED_SCHEMA).coalesce(1).write.options(**landing.LANDING_CSV_WRITE_OPTIONS).csv(landing_dir)
+    for _ in range(2):
+        report = landing.landing_stream_refresh(spark, landing_dir, root, ckpt)
+        assert report is not None
+        assert [r["check"] for r in report.collect() if not r["passed"]] == ["total_yards_non_negative"]
+        assert pipeline.published_version(spark, layout) == first
+    assert pipeline.read_gold(spark, layout).where("week = 2").count() == 1
