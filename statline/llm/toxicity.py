@@ -158,6 +158,14 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     return train(*training_sample(docs, labels, "toxic", usable, max_rows))
 
 
+def keep_clean(spark: SparkSession, docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``; all columns stay."""
+    name = "_score"
+    while name in docs.columns:
+        name += "_"
+    return score(spark, docs, model, name).where(F.col(name) < threshold).select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document: doc_id, held_out, score and predicted (1 from a score of 0.3)."""
     docs = read_table(spark, sf_dir, "documents")
