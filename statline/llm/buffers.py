@@ -24,6 +24,13 @@ IS_SPACE = np.zeros(256, bool)
 IS_SPACE[list(SPACE_BYTES)] = True
 
 
+def chunks(parts: Iterator, rows: int = 500) -> Iterator:
+    """Slices of Arrow arrays or batches, so that few texts are Python objects at a time."""
+    for part in parts:
+        for at in range(0, len(part), rows):
+            yield part.slice(at, rows)
+
+
 def buffers(texts: list[bytes], limit: int = BUFFER_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield ``(first, last, buffer, starts)`` for runs of texts.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statline.llm.buffers import buffers, distinct, mix, span_hashes, word_spans
+from statline.llm.buffers import buffers, chunks, distinct, mix, span_hashes, word_spans
 from statline.llm.labelled import fold, training_sample
 from statline.sources.tables import read_table
 
@@ -113,7 +113,7 @@ def score(spark: SparkSession, docs: DataFrame, model: QualityModel, name: str =
     shared = spark.sparkContext.broadcast(model)  # one number per bucket, whatever the corpus
 
     def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in parts:
+        for part in chunks(parts):
             yield pa.array(score_texts([t or b"" for t in part.to_pylist()], shared.value))
 
     scored = F.arrow_udf(run, "double").asNondeterministic()  # so that Spark never runs it twice for one row

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statline.llm.buffers import IS_SPACE, buffers, distinct
+from statline.llm.buffers import IS_SPACE, buffers, chunks, distinct
 from statline.llm.labelled import fold, training_sample
 from statline.sources.tables import read_table
 
@@ -77,34 +77,42 @@ def train(texts: list[bytes], labels: np.ndarray, dim: int = 4, steps: int = 500
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(weights, prior)
     bags = [_bag(text.lower()) for text in texts]
-    known = np.flatnonzero(np.bincount(np.concatenate([ids for ids, _ in bags]), minlength=buckets) >= 3)
-    place = np.full(buckets, len(known))
+    holders = np.zeros(buckets, np.int32)
+    for bag in bags:
+        holders[bag] += 1
+    known = np.flatnonzero(holders >= 3)
+    place = np.full(buckets, -1, np.int32)
     place[known] = np.arange(len(known))
-    bags = [(np.append(place[ids[kept]], len(known)), np.append(shares[kept], np.float32(0)))
-            for ids, shares in bags for kept in [place[ids] < len(known)]]
+    sizes = np.array([len(bag) for bag in bags])
+    for row, bag in enumerate(bags):
+        at = place[bag]
+        bags[row] = np.append(at[at >= 0], np.int32(len(known)))  # the last place stands for nothing known
 
     rng = np.random.default_rng(seed)
     params = [
-        rng.normal(0, 0.05, (len(known) + 1, dim)).astype(np.float32),
+        rng.normal(0, 0.05, (len(known) + 1, dim)).astype(np.float32) ,
         rng.normal(0, 0.5, (dim, 2)).astype(np.float32),
         np.array([0.0, prior], np.float32),
     ]
+    params[0][-1] = 0
     first = [np.zeros_like(p) for p in params]
     second = [np.zeros_like(p) for p in params]
     for step in range(1, steps + 1):
         rows = rng.integers(0, len(bags), 128)
-        ids = np.concatenate([bags[r][0] for r in rows])
-        shares = np.concatenate([bags[r][1] for r in rows])[:, None] * GAIN
-        sizes = np.array([len(bags[r][0]) for r in rows])
-        means = np.add.reduceat(params[0][ids] * shares, np.cumsum(sizes) - sizes)
+        ids = np.concatenate([bags[r] for r in rows])
+        lengths = np.array([len(bags[r]) for r in rows])
+        shares = np.float32(GAIN) / (sizes[rows] + NEUTRAL).astype(np.float32)[:, None]
+        means = np.add.reduceat(params[0][ids], np.cumsum(lengths) - lengths) * shares
         logits = means @ params[1] + params[2]
         error = np.exp(logits - logits.max(axis=1, keepdims=True))
         error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(rows)), labels[rows]] -= 1
         error *= np.where(labels[rows] == 1, POSITIVE_WEIGHT, 1)[:, None] / len(rows)
-        spread = np.repeat(error @ params[1].T, sizes, axis=0) * shares
+        spread = np.repeat((error @ params[1].T * shares).astype(np.float32), lengths, axis=0)
+        pull = np.stack([np.bincount(ids, column, len(known) + 1) for column in spread.T], axis=1)
+        pull[-1] = 0
         gradients = [
-            np.stack([np.bincount(ids, column, len(known) + 1) for column in spread.T], axis=1, dtype=np.float32, casting="same_kind") + DECAY * params[0],
+            pull.astype(np.float32) + DECAY * params[0],
             means.T @ error,
             error.sum(axis=0),
         ]
@@ -117,11 +125,10 @@ def train(texts: list[bytes], labels: np.ndarray, dim: int = 4, steps: int = 500
     return ToxicityModel(weights, float(params[2][1] - params[2][0]))
 
 
-def _bag(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct buckets of a text and the share of each in their average."""
+def _bag(text: bytes) -> np.ndarray:
+    """Distinct buckets of a text."""
     buffer = np.frombuffer(b" " + text + b" ", np.uint8)
-    ids = distinct(np.concatenate([bucket[inside] for bucket, inside in grams(buffer)]))
-    return ids.astype(np.int64), np.full(len(ids), 1 / (len(ids) + NEUTRAL), np.float32)
+    return distinct(np.concatenate([bucket[inside] for bucket, inside in grams(buffer)])).astype(np.int32)
 
 
 def score_texts(texts: list[bytes], model: ToxicityModel) -> np.ndarray:
@@ -145,7 +152,7 @@ def score(spark: SparkSession, docs: DataFrame, model: ToxicityModel, name: str
     shared = spark.sparkContext.broadcast(model)  # one number per bucket, whatever the corpus
 
     def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in parts:
+        for part in chunks(parts):
             yield pa.array(score_texts([t.lower() if t else b"" for t in part.to_pylist()], shared.value))
 
     scored = F.arrow_udf(run, "double").asNondeterministic()  # so that Spark never runs it twice for one row

@@ -24,12 +24,13 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statline.llm.buffers import chunks
 from statline.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 NEVER = 1 << 30
-# Distinct words whose ids a worker remembers.
-CACHED_WORDS = 300_000
+# Distinct words whose ids a worker remembers, twice over.
+CACHED_WORDS = 150_000
 
 
 def byte_letters() -> list[str]:
@@ -56,7 +57,6 @@ class WordBpe:
     def __init__(self, definition: str):
         spec = json.loads(definition)
         model = spec["model"]
-        self.strings = {i: s for s, i in model["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(pattern)
@@ -66,41 +66,44 @@ class WordBpe:
         self.letters = byte_letters()
         self.mark = model["end_of_word_suffix"]
         self.ranks: dict[tuple[int, int], int] = {}
-        parts: dict[int, tuple[int, int, int]] = {}
+        self.parts: dict[int, tuple[int, int, int]] = {}
         vocab = model["vocab"]
         for rank, (left, right) in enumerate(model["merges"]):
             pair = vocab[left], vocab[right]
             self.ranks[pair] = rank
-            parts[vocab[left + right]] = (*pair, rank)
-        # What each token's last (first) piece grows into as its merges are done, with the merges' ranks.
-        self.ends = {t: self._spine(t, parts, 1) for t in vocab.values()}
-        self.starts = {t: self._spine(t, parts, 0) for t in vocab.values()}
+            self.parts[vocab[left + right]] = (*pair, rank)
+        self.edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
         self.fits: dict[tuple[int, int], bool] = {}
         self.automaton = ahocorasick.Automaton()
         for string, token in vocab.items():
-            if string in self.special or token in parts and not self._apart(*parts[token][:2], last=False):
+            if string in self.special or token in self.parts and not self._apart(*self.parts[token][:2], last=False):
                 continue  # merges never produce it
             ends = string.endswith(self.mark) and string != self.mark
             body = string[: -len(self.mark)] if ends else string
             key = body[:-1] + chr(ord(body[-1]) + 0x1000) if ends else body
             self.automaton.add_word(key, (len(key), token))
         self.automaton.make_automaton()
+        self.edges.clear()  # few tokens' edges are needed again
         self.cache: dict[str, bytes] = {}
-
-    @staticmethod
-    def _spine(token: int, parts: dict[int, tuple[int, int, int]], side: int) -> list[tuple[int, int]]:
-        """Pieces at one edge of a token from the single letter up, each with the rank of the merge that uses it up."""
-        spine = [(token, NEVER)]
-        while token in parts:
-            rank = parts[token][2]
-            token = parts[token][side]
-            spine.append((token, rank))
-        return spine[::-1]
+        self.older: dict[str, bytes] = {}
+
+    def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
+        """Pieces at the start (side 0) or end (1) of a token from the single letter up,
+        each with the rank of the merge that uses it up."""
+        edge = self.edges.get((token, side))
+        if edge is None:
+            edge = [(token, NEVER)]
+            while edge[-1][0] in self.parts:
+                *halves, rank = self.parts[edge[-1][0]]
+                edge.append((halves[side], rank))
+            edge.reverse()
+            self.edges[token, side] = edge
+        return edge
 
     def _apart(self, left: int, right: int, last: bool = True) -> bool:
         """Whether no merge joins the two tokens' edges before each is whole,
         nor (with ``last``) the whole tokens afterwards."""
-        ends, starts = self.ends[left], self.starts[right]
+        ends, starts = self._edge(left, 1), self._edge(right, 0)
         i = j = 0
         while True:
             (x, x_used), (y, y_used) = ends[i], starts[j]
@@ -157,27 +160,35 @@ class WordBpe:
         try:
             return b"".join([cache[w] for w in words])
         except KeyError:
-            if len(cache) > CACHED_WORDS:
-                cache.clear()
-                self.fits.clear()
+            if len(cache) > CACHED_WORDS:  # words still in use come over from the cache before
+                self.older, self.cache = cache, {}
+                cache = self.cache
+                if len(self.fits) > CACHED_WORDS:
+                    self.fits.clear()
             for w in words:
                 if w not in cache:
-                    cache[w] = self.encode_word(w)
+                    cache[w] = self.older.get(w) or self.encode_word(w)
             return b"".join([cache[w] for w in words])
 
-    @property
-    def table(self) -> np.ndarray:
-        """The vocabulary's string for each id."""
-        out = np.full(max(self.strings) + 1, "", object)
-        out[list(self.strings)] = list(self.strings.values())
-        return out
+
+def token_strings(definition: str) -> np.ndarray:
+    """The vocabulary's string for each id, special tokens included."""
+    spec = json.loads(definition)
+    strings = {i: s for s, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    table = np.full(max(strings) + 1, "", object)
+    table[list(strings)] = list(strings.values())
+    return table
 
 
 @lru_cache(maxsize=1)
-def _loaded(definition: str) -> tuple[WordBpe, np.ndarray]:
+def _encoder(definition: str) -> WordBpe:
     """The tokenizer, built once in each worker."""
-    bpe = WordBpe(definition)
-    return bpe, bpe.table
+    return WordBpe(definition)
+
+
+@lru_cache(maxsize=1)
+def _strings(definition: str) -> np.ndarray:
+    return token_strings(definition)
 
 
 class Tokenizer:
@@ -197,8 +208,8 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            bpe, _ = _loaded(definition.value)
-            for part in parts:
+            bpe = _encoder(definition.value)
+            for part in chunks(parts):
                 ids = [bpe.encode(t) if t else b"" for t in part.to_pylist()]
                 offsets = np.cumsum([0, *(len(i) // 4 for i in ids)])
                 yield pa.ListArray.from_arrays(
@@ -214,8 +225,8 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            _, table = _loaded(definition.value)
-            for part in parts:
+            table = _strings(definition.value)
+            for part in chunks(parts):
                 values = part.values.to_numpy(zero_copy_only=False)
                 bounds = part.offsets.to_numpy()
                 yield pa.array(
