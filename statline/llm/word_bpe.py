@@ -30,7 +30,7 @@ from statline.sources.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 NEVER = 1 << 30
 # Distinct words whose ids a worker remembers, twice over.
-CACHED_WORDS = 150_000
+CACHED_WORDS = 75_000
 
 
 def byte_letters() -> list[str]:
@@ -163,7 +163,7 @@ class WordBpe:
             if len(cache) > CACHED_WORDS:  # words still in use come over from the cache before
                 self.older, self.cache = cache, {}
                 cache = self.cache
-                if len(self.fits) > CACHED_WORDS:
+                if len(self.fits) > 2 * CACHED_WORDS:
                     self.fits.clear()
             for w in words:
                 if w not in cache:
@@ -208,13 +208,8 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            bpe = _encoder(definition.value)
             for part in chunks(parts):
-                ids = [bpe.encode(t) if t else b"" for t in part.to_pylist()]
-                offsets = np.cumsum([0, *(len(i) // 4 for i in ids)])
-                yield pa.ListArray.from_arrays(
-                    pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4"))
-                )
+                yield _encoded(part, _encoder(definition.value))
 
         return run.asNondeterministic()(text)
 
@@ -225,22 +220,45 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            table = _strings(definition.value)
             for part in chunks(parts):
-                values = part.values.to_numpy(zero_copy_only=False)
-                bounds = part.offsets.to_numpy()
-                yield pa.array(
-                    [" ".join(table[values[a:b]].tolist()) for a, b in zip(bounds[:-1], bounds[1:], strict=True)],
-                    pa.string(),
-                )
+                yield _decoded(part, _strings(definition.value))
 
         return run.asNondeterministic()(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """Ids and decoded text as one struct, made in one worker so that the
+        tokenizer is held once for both."""
+        definition = self.definition
+
+        @F.arrow_udf("ids array<int>, decoded string")
+        def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for part in chunks(parts):
+                ids = _encoded(part, _encoder(definition.value))
+                yield pa.StructArray.from_arrays([ids, _decoded(ids, _strings(definition.value))], ["ids", "decoded"])
+
+        return run.asNondeterministic()(text)
+
+
+def _encoded(texts: pa.Array, bpe: WordBpe) -> pa.Array:
+    ids = [bpe.encode(t) if t else b"" for t in texts.to_pylist()]
+    offsets = np.cumsum([0, *(len(i) // 4 for i in ids)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+
+
+def _decoded(ids: pa.Array, strings: np.ndarray) -> pa.Array:
+    values = ids.values.to_numpy(zero_copy_only=False)
+    bounds = ids.offsets.to_numpy()
+    return pa.array(
+        [" ".join(strings[values[a:b]].tolist()) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.string()
+    )
+
 
 def encoded(docs: DataFrame, path: str) -> DataFrame:
-    """``docs`` with the token ids of its whole ``text`` as column ``ids`` and their text again as ``decoded``."""
-    tokenizer = Tokenizer(docs.sparkSession, path)
-    return docs.withColumn("ids", tokenizer.encode(F.col("text"))).withColumn("decoded", tokenizer.decode(F.col("ids")))
+    """doc_id, lang and source (where ``docs`` has them), ``ids`` with the tokens
+    of the whole ``text``, and ``decoded`` with their text again."""
+    both = Tokenizer(docs.sparkSession, path).round_trip(F.col("text")).alias("both")
+    kept = [c for c in ("doc_id", "lang", "source") if c in docs.columns]
+    return docs.select(*kept, both).select(*kept, "both.ids", "both.decoded")
 
 
 def token_digests(docs: DataFrame, path: str) -> DataFrame:
