@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.llm.buffers import buffers, mix, span_hashes, word_spans
+from statline.llm.hash_filter import hash_filter
 from statline.sources.tables import read_table
 
 # Shortest match in words: five, as for word shingles elsewhere.
@@ -125,14 +126,6 @@ def _doc_seeds(bits):
     return run
 
 
-def _filter_part(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bits = np.zeros(1 << FILTER_BITS, bool)
-    for part in parts:
-        bits[part["seed"].to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)] = True
-    places = np.flatnonzero(np.packbits(bits))
-    yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(np.packbits(bits)[places].astype(np.int32))], ["place", "bits"])
-
-
 def _tiles(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in parts:
         columns = [part[c].to_pylist() for c in ("seeds", "positions", "hits")]
@@ -161,10 +154,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) ->
     )
     item_seeds = items.select("item", "words", F.explode("seeds").alias("seed")).groupBy("item", "words", "seed").count()
     # The filter has a fixed size. With very many items it lets more through; the join below decides.
-    bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    packed = item_seeds.select("seed").mapInArrow(_filter_part, "place long, bits int").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
-    bits[packed["place"].to_numpy()] = packed["bits"].to_numpy()
-    shared = spark.sparkContext.broadcast(bits.tobytes())
+    shared = spark.sparkContext.broadcast(hash_filter(item_seeds.select("seed"), FILTER_BITS))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     found = (
