@@ -128,14 +128,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     texts.mapInArrow(occurrences, schema).write.parquet(f"{folder}/occurrences")
     found = spark.read.parquet(f"{folder}/occurrences")
 
-    # Equal surroundings are compared once, by the text of one occurrence.
+    # Equal surroundings are compared once, by the text of one occurrence, and only with different ones.
     found.groupBy("anchor", "context").agg(F.count("*").alias("copies"), F.min("one").alias("one")).write.parquet(f"{folder}/contexts")
     contexts = spark.read.parquet(f"{folder}/contexts")
     chosen = spark.sparkContext.broadcast(hash_filter(contexts.select("one"), FILTER_BITS))
+    varied = contexts.groupBy("anchor").count().where("count > 1").select("anchor")
+    mixed = spark.sparkContext.broadcast(hash_filter(varied, FILTER_BITS))
 
     def surroundings(parts):
         wanted = np.unpackbits(np.frombuffer(chosen.value, np.uint8))
-        anchored = np.unpackbits(np.frombuffer(repeated.value, np.uint8))
+        anchored = np.unpackbits(np.frombuffer(mixed.value, np.uint8))
         for part in chunks(parts):
             for bodies, rows, at, grams, context, one in _anchors_of(part):
                 shift = np.uint64(64 - FILTER_BITS)
