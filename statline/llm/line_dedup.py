@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statline.session import shared_dir
 from statline.sources.tables import read_table
 
 WINDOW = 3
@@ -62,6 +63,7 @@ def remove_repeats(docs: DataFrame, removed: str | None = None) -> DataFrame:
     stays null, and a text of fewer than three lines stays as it is.
     ``removed`` names a column to add with the number of lines cut.
     """
+    shared_dir(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     windows = docs.select("doc_id", "text").mapInArrow(_windows, f"doc_id {id_type}, digest binary")
     # The first owner of each window; Spark combines counts and minima before the shuffle.
@@ -70,6 +72,7 @@ def remove_repeats(docs: DataFrame, removed: str | None = None) -> DataFrame:
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("owner"))
         .where("holders > 1")
         .drop("holders")
+        .checkpoint(eager=True)  # so that Spark can split a crowded window in the join
     )
     repeats = (
         windows.join(owners, "digest")

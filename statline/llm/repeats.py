@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +36,20 @@ def common(a: bytes, b: bytes) -> int:
     return size - (differs.bit_length() + 7) // 8
 
 
+def intervals(texts: list[bytes]) -> Iterator[tuple[int, range]]:
+    """The tree of common-prefix intervals of sorted texts: the length of each
+    prefix that two or more share to its end, and all places that share it."""
+    stack: list[tuple[int, int]] = []
+    for i in range(1, len(texts) + 1):
+        depth = common(texts[i - 1], texts[i]) if i < len(texts) else -1
+        first = i - 1
+        while stack and stack[-1][0] > depth:
+            length, first = stack.pop()
+            yield length, range(first, i)
+        if depth >= 0 and not (stack and stack[-1][0] == depth):
+            stack.append((depth, first))
+
+
 def maximal_repeats(after: list[bytes], before: list[bytes]) -> Iterator[tuple[int, int, list[int]]]:
     """Repeats around one anchor: ``(left, right, occurrences)``.
 
@@ -45,37 +58,15 @@ def maximal_repeats(after: list[bytes], before: list[bytes]) -> Iterator[tuple[i
     on, is at least ``SPAN`` long, and can't be extended on either side without
     losing an occurrence.
     """
-    stack: list[tuple[int, list[int]]] = []
-    for i in range(1, len(after) + 1):
-        depth = common(after[i - 1], after[i]) if i < len(after) else -1
-        members = [i - 1]
-        while stack and stack[-1][0] > depth:
-            right, others = stack.pop()
-            members = sorted(others + members, key=before.__getitem__)
-            yield from _left_extensions(members, before, right)
-        if stack and stack[-1][0] == depth:
-            stack[-1][1].extend(members)
-        elif depth >= 0:
-            stack.append((depth, members))
-
-
-def _left_extensions(members: list[int], before: list[bytes], right: int) -> Iterator[tuple[int, int, list[int]]]:
-    """Runs of an interval's members whose texts before the anchor agree far enough."""
-    run, left = [members[0]], BEFORE
-    for x, y in pairwise(members):
-        shared = common(before[x], before[y])
-        if shared + right < SPAN:
-            if len(run) > 1:
-                yield left, right, run
-            run, left = [y], BEFORE
+    for right, places in intervals(after):
+        if right + BEFORE < SPAN:
             continue
-        if len(run) > 1 and shared != left:  # the texts part here: what came before is a repeat of its own
-            yield left, right, run
-            run = [x]
-        run.append(y)
-        left = shared
-    if len(run) > 1:
-        yield left, right, run
+        members = sorted(places, key=before.__getitem__)
+        for left, run in intervals([before[m] for m in members]):
+            found = members[run.start : run.stop]
+            # occurrences that agree further on belong to an interval further down
+            if left + right >= SPAN and common(after[min(found)], after[max(found)]) == right:
+                yield left, right, found
 
 
 def _anchors_of(part: pa.RecordBatch):
@@ -188,6 +179,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     )
     copied = contexts.where("copies > 1").select("anchor", "context", F.lit(BEFORE).alias("left"), F.lit(SPAN).alias("right"))
     reach = tree.union(copied).groupBy("anchor", "context").agg(F.max("left").alias("left"), F.max("right").alias("right"))
+    reach.write.parquet(f"{folder}/reach")
+    reach = spark.read.parquet(f"{folder}/reach")  # a plain table, so that Spark can split a crowded context in the join
     span = F.struct((F.col("place") - F.col("left")).alias("start"), (F.col("place") + F.col("right")).alias("end"))
     return (
         found.join(reach, ["anchor", "context"])

@@ -203,7 +203,8 @@ def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: doc_id, fingerprint
     (16 hexadecimal digits) and component_id, the smallest doc_id of the group."""
     rows = near_duplicates(read_table(spark, sf_dir, "documents"))
-    smallest = rows.groupBy("cluster").agg(F.min("doc_id").alias("component_id"))
+    # checkpointed, so that Spark can split a crowded cluster in the join
+    smallest = rows.groupBy("cluster").agg(F.min("doc_id").alias("component_id")).checkpoint(eager=True)
     return rows.join(smallest, "cluster").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
