@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -50,23 +51,22 @@ def intervals(texts: list[bytes]) -> Iterator[tuple[int, range]]:
             stack.append((depth, first))
 
 
-def maximal_repeats(after: list[bytes], before: list[bytes]) -> Iterator[tuple[int, int, list[int]]]:
-    """Repeats around one anchor: ``(left, right, occurrences)``.
+def maximal_repeats(after: list[bytes], before: list[bytes]) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    """Repeats around one anchor: how far they reach on from it, and all
+    occurrences, each with how far it and another one also agree before it.
 
     ``after`` has the sorted texts from the anchor on, ``before`` the reversed
-    texts before it. A repeat reaches ``left`` bytes back and ``right`` bytes
-    on, is at least ``SPAN`` long, and can't be extended on either side without
-    losing an occurrence.
+    texts before it. Where the texts before differ, the repeat can't be
+    extended to the left. Occurrences of less than ``SPAN`` bytes are left out.
     """
     for right, places in intervals(after):
         if right + BEFORE < SPAN:
             continue
         members = sorted(places, key=before.__getitem__)
-        for left, run in intervals([before[m] for m in members]):
-            found = members[run.start : run.stop]
-            # occurrences that agree further on belong to an interval further down
-            if left + right >= SPAN and common(after[min(found)], after[max(found)]) == right:
-                yield left, right, found
+        shared = [0, *(common(before[x], before[y]) for x, y in pairwise(members)), 0]
+        found = [(m, max(pair)) for m, pair in zip(members, pairwise(shared), strict=True) if max(pair) + right >= SPAN]
+        if found:
+            yield right, found
 
 
 def _anchors_of(part: pa.RecordBatch):
@@ -147,8 +147,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 return
             reach: dict[int, list[int]] = {}
             after, before = [g[2] for g in group], [g[3] for g in group]
-            for left, right, members in maximal_repeats(after, before):
-                for m in members:
+            for right, occurrences in maximal_repeats(after, before):
+                for m, left in occurrences:
                     known = reach.setdefault(m, [0, 0])
                     known[:] = max(known[0], left), max(known[1], right)
             for m, (left, right) in reach.items():

@@ -61,8 +61,7 @@ def test_repeat_removal_equals_brute_force(docs, texts):
 def test_maximal_repeats_list_every_occurrence():
     after = sorted([b"a" * 200, b"a" * 199 + b"b", b"a" * 150 + b"c" * 50])
     found = list(repeats.maximal_repeats(after, [b"q" * 100, b"q" * 100, b"q" * 90]))
-    assert (100, 199, [0, 1]) in found  # one repeat inside the other
-    assert any(left == 90 and right == 150 and sorted(members) == [0, 1, 2] for left, right, members in found)
+    assert found == [(199, [(0, 100), (1, 100)]), (150, [(2, 90), (0, 100), (1, 100)])]
 
 
 def brute_fingerprint(text: str | None) -> int:
