@@ -21,15 +21,15 @@ def season_items(years: Column) -> Column:
 
 def parse_seasons(years: Column) -> Column:
     """``array<bigint>`` of the typed seasons in order, repeats kept; NULL when
-    the text is NULL or any item is not an optional sign and digits."""
-    items = season_items(years)
-    valid = F.forall(items, lambda x: x.rlike(INTEGER_TEXT))
-    return F.when(valid, F.transform(items, lambda x: x.cast(T.LongType())))
+    the text is NULL or any item is not an optional sign and digits, or is too
+    large for a bigint."""
+    return F.when(seasons_valid(years), F.transform(season_items(years), lambda x: x.try_cast(T.LongType())))
 
 
 def seasons_valid(years: Column) -> Column:
     """True when :func:`parse_seasons` gives a list."""
-    return F.coalesce(F.forall(season_items(years), lambda x: x.rlike(INTEGER_TEXT)), F.lit(False))
+    whole = lambda x: x.rlike(INTEGER_TEXT) & x.try_cast(T.LongType()).isNotNull()
+    return F.coalesce(F.forall(season_items(years), whole), F.lit(False))
 
 
 def integer_label(c: Column) -> Column:

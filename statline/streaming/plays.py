@@ -65,8 +65,8 @@ def stream_play_ingest(
 
 def read_play_bronze(spark: SparkSession, bronze_dir: str, schema: T.StructType) -> DataFrame:
     """The landed plays, read through the sink's log so only committed files
-    count."""
-    return spark.read.parquet(bronze_dir).select(*schema.fieldNames())
+    count. The declared schema keeps season and week as landed."""
+    return spark.read.schema(schema).parquet(bronze_dir).select(*schema.fieldNames())
 
 
 def stream_passer_rollup(

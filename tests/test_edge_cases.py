@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from statline.functions import text
 from statline.plans import layers, plays
 from statline.sources.tables import parse_season_list
 
@@ -46,3 +48,9 @@ def test_completion_rates(spark, tmp_root):
     spark.createDataFrame(rows, schema).write.parquet(f"{tmp_root}/player_weeks.parquet")
     got = {r["week"]: (r["completion_pct"], r["carries"]) for r in layers.completion_rates(spark, tmp_root).collect()}
     assert got == {1: (75.0, 4), 2: (None, None)}
+
+
+def test_a_season_too_large_for_a_number_marks_only_its_own_request_invalid(spark):
+    df = spark.createDataFrame([("99999999999999999999",), ("2023, 2024",)], "years string")
+    rows = df.select(text.parse_seasons(F.col("years")), text.seasons_valid(F.col("years"))).collect()
+    assert [tuple(r) for r in rows] == [(None, False), ([2023, 2024], True)]
