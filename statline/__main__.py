@@ -3,6 +3,7 @@
     python -m statline weekly-run --data DIR --root ROOT [--seasons 2023,2024]
     python -m statline refresh --data DIR --root ROOT --seasons 2024 --player "Full Name"
     python -m statline requests --data DIR --root ROOT
+    python -m statline corrections --data DIR --root ROOT
     python -m statline landing --landing DIR --root ROOT --checkpoint DIR
 
 ``--data`` is the folder of landed Parquet tables; ``--root`` the pipeline's
@@ -13,6 +14,7 @@ quality check fails (gold is then left as it was).
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 from statline.operators.quality import QualityGateError, failed_checks
@@ -37,12 +39,17 @@ def main(argv: list[str] | None = None) -> int:
     req = sub.add_parser("requests", help="apply the logged refresh requests in order")
     req.add_argument("--data", required=True)
     req.add_argument("--root", required=True)
+    fix = sub.add_parser("corrections", help="keep the landed records for good and merge them into silver and gold")
+    fix.add_argument("--data", required=True)
+    fix.add_argument("--root", required=True)
     land = sub.add_parser("landing", help="merge newly landed record files, publish gold once if it changed, then stop")
     land.add_argument("--landing", required=True)
     land.add_argument("--root", required=True)
     land.add_argument("--checkpoint", required=True)
     land.add_argument("--max-files", type=int, default=None)
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("statline").setLevel(logging.INFO)
 
     spark = build_session()
     try:
@@ -62,6 +69,8 @@ def main(argv: list[str] | None = None) -> int:
                 args.root,
             )
             outcomes.orderBy("request_id").show(truncate=False)
+        elif args.command == "corrections":
+            pipeline.merge_landed(spark, read_table(spark, args.data, "landed_weeks"), args.root)
         elif args.command == "landing":
             report = landing.landing_stream_refresh(
                 spark, args.landing, args.root, args.checkpoint, max_files=args.max_files

@@ -4,28 +4,32 @@ logged refresh requests and silver upserts.
 Storage under one root folder (on shared storage):
 
 - ``bronze/``         weekly feed rows as landed, partitioned by season and week
-- ``bronze_landed/``  landed text records, one folder per landing batch
+- ``bronze_landed/``  landed text records, kept for good, one folder per batch
 - ``silver/``         one row per (player, season, week) with lineage, by season
 - ``gold/``           the current gold build, by season
-- ``published/``      validated gold versions and their CSV exports; the
-                      catalog table ``gold.player_weekly`` points at the latest
+- ``published/``      validated gold and its CSV export. A version's folder
+                      holds the seasons that changed since the version before;
+                      the catalog table ``gold.player_weekly`` points each
+                      season at its latest
 - ``reports/``        each run's check report
-- ``staging/``        merged rows written before they replace a partition
+- ``*_staging/``      merged rows written before they replace a partition
 
-Every job is safe to rerun: bronze merges and silver upserts replace whole
-partitions with staged results, and a failed check leaves the published gold
-and its CSV untouched.
+Every job is safe to stop and rerun. Merges go through staged copies, rebuilds
+are marked until they are complete, and each job first finishes what a stopped
+one left open. A failed check leaves the published gold and its CSV untouched.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +42,7 @@ from statline.plans.layers import (
     GOLD_TABLE,
     TYPED_FEED_SQL,
     gold_sql,
+    SILVER_SQL,
     SILVER_TABLE,
     SOURCE_LANDED,
     bronze_frame,
@@ -82,8 +87,15 @@ class Layout:
         return f"{self.root}/gold"
 
     @property
-    def pointer(self) -> str:
-        return f"{self.root}/published/current"
+    def manifest(self) -> str:
+        return f"{self.root}/published/manifest"
+
+    @property
+    def rebuilding(self) -> str:
+        return f"{self.root}/rebuilding"
+
+    def gold_changes(self, version: str | None) -> str:
+        return f"{self.root}/gold_changes/after={version}"
 
     @property
     def catalog(self) -> str:
@@ -121,7 +133,8 @@ def merge_into_bronze(
 ) -> DataFrame:
     """Replace every bronze row sharing a (player, season, week) with ``new``'s
     rows, keep other players' rows in the same partitions, and touch only the
-    partitions ``new`` has rows for. Returns rows written per partition."""
+    partitions ``new`` has rows for. Returns those partitions' row counts."""
+    storage.finish_replacement(spark, layout.bronze)
     old = read_bronze(spark, layout, new.schema, seasons)
     if old is None:
         merged = new
@@ -130,13 +143,23 @@ def merge_into_bronze(
         in_parts = old.join(parts, ["season", "week"], "left_semi")
         kept = in_parts.join(new.select(*spec.KEYS).distinct(), spec.KEYS, "left_anti")
         merged = kept.unionByName(new)
-    stage = layout.staging("bronze")
-    storage.write_partitioned(merged, stage, ["season", "week"], sort_by=spec.FILE_ORDER)
-    staged = storage.read_parquet_or_none(spark, stage, new.schema)
-    if staged is None:
+    storage.replace_partitions(merged, layout.bronze, ["season", "week"], sort_by=spec.FILE_ORDER)
+    return partition_rows(spark, layout, new)
+
+
+def partition_rows(spark: SparkSession, layout: Layout, written: DataFrame) -> DataFrame:
+    """Bronze rows in each season and week that ``written`` has rows for."""
+    bronze = read_bronze(spark, layout, written.schema)
+    if bronze is None:
         return spark.createDataFrame([], "season bigint, week bigint, rows bigint")
-    storage.write_partitioned(staged, layout.bronze, ["season", "week"], sort_by=spec.FILE_ORDER)
-    return staged.groupBy("season", "week").agg(F.count(F.lit(1)).alias("rows"))
+    counts = bronze.groupBy("season", "week").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.join(written.select("season", "week").distinct(), ["season", "week"], "left_semi")
+
+
+def _log_partitions(counts: DataFrame) -> None:
+    """One line for each partition folder written."""
+    for row in counts.orderBy("season", "week").toLocalIterator():
+        log.info("bronze season %s week %s: %s rows", *row)
 
 
 def landed_versions(landed_rows: DataFrame) -> DataFrame:
@@ -182,21 +205,50 @@ def upsert_silver(spark: SparkSession, layout: Layout, versions: DataFrame, seas
     """Merge new versions into silver: per key the latest version wins, keys
     only in silver stay, new keys are inserted. Only ``seasons`` are read
     and rewritten, through a staged copy."""
+    storage.finish_replacement(spark, layout.silver)
     current = read_silver(spark, layout, seasons)
     incoming = _in_seasons(versions, seasons)
     rows = incoming if current is None else current.unionByName(incoming)
     merged = keep_latest_versions(rows)
-    stage = layout.staging("silver")
-    storage.write_partitioned(merged, stage, ["season"], sort_by=spec.FILE_ORDER)
-    staged = storage.read_parquet_or_none(spark, stage, silver_lineage_schema())
-    if staged is not None:
-        storage.write_partitioned(staged, layout.silver, ["season"], sort_by=spec.FILE_ORDER)
-        storage.register_table(spark, SILVER_TABLE, layout.silver, layout.catalog, staged.schema, ["season"])
+    storage.replace_partitions(merged, layout.silver, ["season"], sort_by=spec.FILE_ORDER)
+    storage.register_table(spark, SILVER_TABLE, layout.silver, layout.catalog, merged.schema, ["season"])
+
+
+CHANGES_SCHEMA = "season bigint"
+REBUILD_SCHEMA = "seasons array<bigint>, bronze_columns string"
+
+
+def rebuild(
+    spark: SparkSession, layout: Layout, bronze_schema: T.StructType | None, seasons: Sequence[int] | None = None
+) -> None:
+    """Recompute silver and gold from bronze (gold alone without
+    ``bronze_schema``), marked until complete: a stop leaves seasons missing,
+    and :func:`finish_stopped_jobs` then repeats the rebuild."""
+    columns = bronze_schema.json() if bronze_schema is not None else None
+    wanted = list(seasons) if seasons is not None else None
+    storage.write_mark(spark, layout.rebuilding, (wanted, columns), REBUILD_SCHEMA)
+    if bronze_schema is not None:
+        rebuild_silver(spark, layout, bronze_schema, seasons)
+    rebuild_gold(spark, layout, seasons)
+    storage.write_mark(spark, layout.rebuilding, None, REBUILD_SCHEMA)
+
+
+def finish_stopped_jobs(spark: SparkSession, layout: Layout) -> None:
+    """Complete the merges and the rebuild that a stopped job left open."""
+    storage.finish_replacement(spark, layout.bronze)
+    storage.finish_replacement(spark, layout.silver)
+    left = storage.read_mark(spark, layout.rebuilding, REBUILD_SCHEMA)
+    if left is not None:
+        columns = left["bronze_columns"]
+        rebuild(spark, layout, T.StructType.fromJson(json.loads(columns)) if columns else None, left["seasons"])
 
 
 def rebuild_gold(spark: SparkSession, layout: Layout, seasons: Sequence[int] | None = None) -> None:
     """Recompute gold from silver, for the given seasons only when set. Rolling
     means never cross seasons, so a season is rebuilt alone."""
+    changed = [(None,)] if seasons is None else [(season,) for season in seasons]
+    changes = layout.gold_changes(published_version(spark, layout))
+    spark.createDataFrame(changed, CHANGES_SCHEMA).coalesce(1).write.mode("append").json(changes)
     silver = read_silver(spark, layout, seasons)
     if silver is None:
         return
@@ -212,24 +264,59 @@ def read_gold(spark: SparkSession, layout: Layout) -> DataFrame:
     return df if df is not None else spark.createDataFrame([], spec.GOLD_SCHEMA)
 
 
+MANIFEST_SCHEMA = "version string, seasons map<bigint, string>"
+
+
+def published_manifest(spark: SparkSession, layout: Layout) -> Row | None:
+    """The latest published version, and for each season the version whose
+    folder holds it. The last two manifests lie in two folders written in
+    turn, so one is whole at any time."""
+    found = [storage.read_mark(spark, f"{layout.manifest}/{slot}", MANIFEST_SCHEMA) for slot in (0, 1)]
+    return max((m for m in found if m is not None), key=lambda m: m["version"], default=None)
+
+
+def published_version(spark: SparkSession, layout: Layout) -> str | None:
+    """The latest version of the published gold, if any."""
+    manifest = published_manifest(spark, layout)
+    return manifest["version"] if manifest else None
+
+
+def unpublished_seasons(spark: SparkSession, layout: Layout) -> list[int] | None:
+    """Seasons of gold rebuilt since the last publication; ``None`` means all."""
+    version = published_version(spark, layout)
+    try:
+        changes = spark.read.schema(CHANGES_SCHEMA).json(layout.gold_changes(version)).distinct().collect()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return []
+        raise
+    seasons = [r["season"] for r in changes]
+    return None if version is None or None in seasons else sorted(seasons)
+
+
 def publish_gold(spark: SparkSession, layout: Layout, version: str) -> None:
-    """Copy the current gold to a new published version with its CSV export,
-    then point the pointer file and the catalog table at it."""
-    gold = read_gold(spark, layout)
-    storage.write_snapshot(gold, layout.published_gold(version), ["season"], sort_by=spec.FILE_ORDER)
+    """Copy the seasons of gold that changed since the last publication to a
+    new version with its CSV export, then point the catalog table at them.
+    Files of other seasons are neither read nor written."""
+    before = published_manifest(spark, layout)
+    changed = unpublished_seasons(spark, layout)
+    gold = _in_seasons(read_gold(spark, layout), changed)
+    storage.write_snapshot(gold, layout.published_gold(version), ["season"], sort_by=spec.FILE_ORDER, ranges=True)
     published = storage.read_partitioned(spark, layout.published_gold(version), spec.GOLD_SCHEMA)
     storage.export_csv(published, layout.published_csv(version))
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(layout.pointer)
-    storage.register_table(spark, GOLD_TABLE, layout.published_gold(version), layout.catalog, spec.GOLD_SCHEMA, ["season"])
+    seasons = {} if changed is None else {s: v for s, v in before["seasons"].items() if s not in changed}
+    seasons |= {r["season"]: version for r in published.select("season").distinct().collect()}  # one per folder
+    slot = int(before is not None and before == storage.read_mark(spark, f"{layout.manifest}/0", MANIFEST_SCHEMA))
+    storage.write_mark(spark, f"{layout.manifest}/{slot}", (version, seasons), MANIFEST_SCHEMA)
+    register_gold(spark, layout)
 
 
-def published_version(spark: SparkSession, layout: Layout) -> str | None:
-    """The version the published gold points at, if any."""
-    try:
-        row = spark.read.schema("version string").json(layout.pointer).first()
-    except Exception:
-        return None
-    return row["version"] if row else None
+def register_gold(spark: SparkSession, layout: Layout) -> None:
+    """Point the catalog table at the published seasons."""
+    manifest = published_manifest(spark, layout)
+    folders = {s: f"{layout.published_gold(v)}/season={s}" for s, v in manifest["seasons"].items()}
+    unpartitioned = f"{layout.root}/published/gold"
+    storage.register_locations(spark, GOLD_TABLE, unpartitioned, layout.catalog, spec.GOLD_SCHEMA, "season", folders)
 
 
 def validate_and_publish(
@@ -275,10 +362,12 @@ def run_pipeline(
     when every check passes. Returns the check report."""
     layout = Layout(root)
     run_id = new_run_id()
+    storage.finish_replacement(spark, layout.bronze)
+    storage.finish_replacement(spark, layout.silver)
     bronze = bronze_frame(feed, seasons)
     storage.write_partitioned(bronze, layout.bronze, ["season", "week"], sort_by=spec.FILE_ORDER)
-    rebuild_silver(spark, layout, bronze.schema)
-    rebuild_gold(spark, layout)
+    _log_partitions(partition_rows(spark, layout, bronze))
+    rebuild(spark, layout, bronze.schema)
     counts = layer_counts(spark, layout, bronze.schema)
     log.info("layer rows: %s", counts)
     return validate_and_publish(spark, layout, run_id, bounds, on_failure)
@@ -310,10 +399,10 @@ def refresh_seasons(
     the recomputed gold rows of those seasons for the refreshed players."""
     layout = Layout(root)
     chosen = parse_season_list(seasons)
+    finish_stopped_jobs(spark, layout)
     new = bronze_frame(feed, chosen, players)
-    merge_into_bronze(spark, layout, new, chosen)
-    rebuild_silver(spark, layout, new.schema, chosen)
-    rebuild_gold(spark, layout, chosen)
+    _log_partitions(merge_into_bronze(spark, layout, new, chosen))
+    rebuild(spark, layout, new.schema, chosen)
     validate_and_publish(spark, layout, new_run_id(), bounds, on_failure)
     ids = new.select("player_id").distinct()
     return _in_seasons(read_gold(spark, layout), chosen).join(ids, "player_id", "left_semi")
@@ -379,6 +468,7 @@ def refresh_from_requests(
     touched seasons of silver and gold, validate and publish. Returns each
     request's outcome."""
     layout = Layout(root)
+    finish_stopped_jobs(spark, layout)
     outcomes, rows = request_outcomes(feed, requests)
     stage = layout.staging("requested")
     storage.write_snapshot(rows, stage)
@@ -386,15 +476,15 @@ def refresh_from_requests(
     # The touched seasons are a handful of values, bounded by the calendar.
     seasons = sorted(r["season"] for r in staged.select("season").distinct().collect())
     if seasons:
-        merge_into_bronze(spark, layout, staged, seasons)
-        rebuild_silver(spark, layout, staged.schema, seasons)
-        rebuild_gold(spark, layout, seasons)
+        _log_partitions(merge_into_bronze(spark, layout, staged, seasons))
+        rebuild(spark, layout, staged.schema, seasons)
         validate_and_publish(spark, layout, new_run_id(), bounds, on_failure)
+    storage.remove_folder(spark, stage)
     return outcomes
 
 
 def landed_store_schema() -> T.StructType:
-    """Schema of landed lines kept in bronze, with their batch number."""
+    """Schema of landed lines kept in bronze, with the name of their batch."""
     text = ["player_name", "player_id", "season", "week", "opponent", "passing_yards", "passing_tds", "interceptions",
             "carries", "rushing_yards", "rushing_tds", "fumbles_lost"]
     return T.StructType(
@@ -404,20 +494,77 @@ def landed_store_schema() -> T.StructType:
             T.StructField("line_no", T.LongType()),
         ]
         + [T.StructField(c, T.StringType()) for c in text]
-        + [T.StructField("batch", T.LongType())]
+        + [T.StructField("batch", T.StringType())]
     )
 
 
 LANDED_SCHEMA = T.StructType([f for f in landed_store_schema().fields if f.name != "batch"])
 
 
-def append_landed(spark: SparkSession, layout: Layout, lines: DataFrame, batch: int) -> None:
-    """Keep landed lines in bronze, one folder per batch; rewriting a batch
-    folder makes a replayed batch idempotent."""
-    storage.write_partitioned(lines.select(*LANDED_SCHEMA.fieldNames()).withColumn("batch", F.lit(batch).cast(T.LongType())),
+def append_landed(spark: SparkSession, layout: Layout, lines: DataFrame, batch: str) -> None:
+    """Keep landed lines in bronze, one folder per batch. A name must stand for
+    the same lines for good: a replayed batch rewrites its own folder only."""
+    storage.write_partitioned(lines.select(*LANDED_SCHEMA.fieldNames()).withColumn("batch", F.lit(batch)),
                               layout.bronze_landed, ["batch"])
 
 
+def merge_landed_versions(spark: SparkSession, layout: Layout, versions: DataFrame) -> None:
+    """Merge landed versions, already kept in bronze, into silver and rebuild
+    gold for their seasons."""
+    # One value for each season folder of silver that the merge writes.
+    seasons = sorted(r["season"] for r in versions.select("season").distinct().collect())
+    if seasons:
+        upsert_silver(spark, layout, versions, seasons)
+        rebuild(spark, layout, None, seasons)
+
+
+def merge_landed(
+    spark: SparkSession,
+    lines: DataFrame,
+    root: str,
+    bounds: quality.Bounds = quality.Bounds(),
+    on_failure: str = "raise",
+) -> None:
+    """Keep landed lines in bronze for good, merge them into silver and gold,
+    validate and publish. Lines without player, season or week are left out.
+    Lines that bronze already has, by file and number, are not stored again."""
+    layout = Layout(root)
+    finish_stopped_jobs(spark, layout)
+    usable = lines.select(*LANDED_SCHEMA.fieldNames()).dropna(subset=spec.KEYS).distinct()
+    stored = storage.read_parquet_or_none(spark, layout.bronze_landed, landed_store_schema())
+    fresh = usable if stored is None else usable.join(stored, ["file_name", "line_no"], "left_anti")
+    append_landed(spark, layout, fresh, new_run_id())
+    merge_landed_versions(spark, layout, landed_versions(usable))
+    validate_and_publish(spark, layout, new_run_id(), bounds, on_failure)
+
+
+def landed_outcomes(spark: SparkSession, lines: DataFrame, root: str, bronze_schema: T.StructType) -> DataFrame:
+    """What became of each landed line: ``applied`` if silver holds its
+    version, ``superseded`` if a later one, ``rejected`` without a key; with the
+    player-week's total yards from the feed alone and with all corrections."""
+    layout = Layout(root)
+    once = lines.select(*LANDED_SCHEMA.fieldNames()).distinct()
+    rejected = once.where(F.greatest(*[F.col(c).isNull() for c in spec.KEYS]))
+    merged = landed_versions(once).select("file_name", "line_no", *spec.KEYS)
+    bronze = read_bronze(spark, layout, bronze_schema)
+    feed = keep_latest_versions(typed_feed_versions(bronze)).select(*spec.KEYS, F.col("total_yards").alias("feed_total_yards"))
+    silver = read_silver(spark, layout).select(
+        *spec.KEYS, "total_yards", F.col("file_name").alias("kept_file"), F.col("line_no").alias("kept_line")
+    )
+    kept = F.col("file_name").eqNullSafe(F.col("kept_file")) & F.col("line_no").eqNullSafe(F.col("kept_line"))
+    outcomes = merged.join(silver, spec.KEYS, "left").join(feed, spec.KEYS, "left").select(
+        "file_name", "line_no", *spec.KEYS, F.when(kept, "applied").otherwise("superseded").alias("outcome"),
+        "feed_total_yards", "total_yards",
+    )
+    absent = F.lit(None).cast(T.LongType())
+    return outcomes.unionByName(
+        rejected.select(
+            "file_name", "line_no", "player_id", absent.alias("season"), absent.alias("week"),
+            F.lit("rejected").alias("outcome"), absent.alias("feed_total_yards"), absent.alias("total_yards"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # Queries over the landed tables
 # ---------------------------------------------------------------------------
@@ -467,21 +614,22 @@ def upsert_silver_corrections(spark: SparkSession, data_dir: str, root: str | No
     it by player-week and rebuild gold for the changed seasons. Returns silver
     with each row's publication time and source."""
     root = root or new_work_root(spark, "upsert_silver")
-    layout = Layout(root)
     run_pipeline(spark, read_table(spark, data_dir, "player_weeks"), root, on_failure="keep")
-    versions = landed_versions(read_table(spark, data_dir, "landed_weeks"))
-    stage = layout.staging("landed")
-    storage.write_snapshot(versions, stage)
-    staged = spark.read.schema(versions.schema).parquet(stage)
-    # The seasons a batch of corrections touches are bounded by the calendar.
-    seasons = sorted(r["season"] for r in staged.select("season").distinct().collect())
-    upsert_silver(spark, layout, staged, seasons)
-    rebuild_gold(spark, layout, seasons)
-    validate_and_publish(spark, layout, new_run_id(), on_failure="keep")
-    silver = read_silver(spark, layout)
+    merge_landed(spark, read_table(spark, data_dir, "landed_weeks"), root, on_failure="keep")
+    silver = read_silver(spark, Layout(root))
     return silver.select(*silver_columns(silver), "published_at", "source")
 
 
+def merge_landed_corrections(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """A weekly run, then all landed records merged for good; returns what
+    became of each landed line."""
+    root = root or new_work_root(spark, "landed_corrections")
+    feed, lines = read_table(spark, data_dir, "player_weeks"), read_table(spark, data_dir, "landed_weeks")
+    run_pipeline(spark, feed, root, on_failure="keep")
+    merge_landed(spark, lines, root, on_failure="keep")
+    return landed_outcomes(spark, lines, root, bronze_frame(feed).schema)
+
+
 # Reference SQL (DuckDB) over the landed tables.
 
 REFRESH_FROM_REQUESTS_SQL = f"""
@@ -507,8 +655,8 @@ SELECT request_id, status, seasons, CAST(CASE WHEN status = 'applied' THEN n ELS
 FROM o
 """
 
-UPSERT_SILVER_CORRECTIONS_SQL = f"""
-SELECT * EXCLUDE (file_name, line_no) FROM (
+CORRECTED_SILVER_SQL = f"""
+SELECT * FROM (
   SELECT *, 'feed' AS source, CAST(NULL AS VARCHAR) AS file_name, CAST(NULL AS BIGINT) AS line_no
   FROM ({TYPED_FEED_SQL}) f
   UNION ALL BY NAME
@@ -520,4 +668,20 @@ QUALIFY row_number() OVER (PARTITION BY player_id, season, week
                                     file_name DESC NULLS LAST, line_no DESC NULLS LAST) = 1
 """
 
+UPSERT_SILVER_CORRECTIONS_SQL = f"SELECT * EXCLUDE (file_name, line_no) FROM ({CORRECTED_SILVER_SQL}) kept"
+
+MERGE_LANDED_CORRECTIONS_SQL = f"""
+SELECT l.file_name, l.line_no, l.player_id, l.season, l.week,
+       CASE WHEN s.file_name = l.file_name AND s.line_no = l.line_no THEN 'applied' ELSE 'superseded' END AS outcome,
+       f.total_yards AS feed_total_yards, s.total_yards
+FROM (SELECT DISTINCT file_name, line_no, player_id, season, week
+      FROM ({COERCE_LANDED_RECORDS_SQL}) c WHERE player_id IS NOT NULL) l
+LEFT JOIN ({CORRECTED_SILVER_SQL}) s USING (player_id, season, week)
+LEFT JOIN ({SILVER_SQL}) f USING (player_id, season, week)
+UNION ALL
+SELECT DISTINCT file_name, line_no, player_id, CAST(NULL AS BIGINT), CAST(NULL AS BIGINT), 'rejected',
+       CAST(NULL AS BIGINT), CAST(NULL AS BIGINT)
+FROM landed_weeks WHERE player_id IS NULL OR season IS NULL OR week IS NULL
+"""
+
 LANDED_GOLD_SQL = gold_sql(f"SELECT * EXCLUDE (published_at, source) FROM ({UPSERT_SILVER_CORRECTIONS_SQL}) s")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import Future
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +14,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from statline.sources import storage
 
 
-def run_until_caught_up(writer: DataStreamWriter) -> None:
+def run_until_caught_up(writer: DataStreamWriter, query_id: Future | None = None) -> None:
     """Process everything available now, in as many micro-batches as the
     source's limits give, then stop. Progress is in the checkpoint, so the
-    next call resumes where this one ended."""
+    next call resumes where this one ended. ``query_id`` receives the id that
+    the stream keeps for as long as its checkpoint."""
     query = writer.trigger(availableNow=True).start()
+    if query_id is not None:
+        query_id.set_result(query.id)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -41,13 +45,13 @@ def replace_rows(
     table_path: str,
     schema: T.StructType,
     keys: Sequence[str],
-    stage_path: str,
     partition_by: Sequence[str] = ("season",),
 ) -> None:
     """Upsert ``updated`` into a table partitioned by ``partition_by``: rows of
     the same keys are replaced, other rows of the touched partitions stay, and
-    other partitions are not read or written. Staged first, because a table
-    cannot be overwritten by a query that reads it."""
+    other partitions are not read or written. ``updated`` is read several
+    times, so pass stored rows. A stop loses nothing once the batch is replayed."""
+    storage.finish_replacement(spark, table_path)
     partition_by = list(partition_by)
     updated = updated.select(*schema.fieldNames())
     current = storage.read_parquet_or_none(spark, table_path, schema)
@@ -56,10 +60,7 @@ def replace_rows(
     else:
         in_parts = rows_in_partitions(current, updated, partition_by)
         merged = in_parts.join(updated, keys_match(in_parts, updated, keys), "left_anti").unionByName(updated)
-    storage.write_partitioned(merged, stage_path, partition_by)
-    staged = storage.read_parquet_or_none(spark, stage_path, schema)
-    if staged is not None:
-        storage.write_partitioned(staged, table_path, partition_by)
+    storage.replace_partitions(merged, table_path, partition_by)
 
 
 def zero_if_null(c: str) -> Column:

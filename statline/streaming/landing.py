@@ -6,8 +6,8 @@ published at their landing time, merges those into the touched seasons of
 silver (the latest version of a player-week wins, whatever its age) and
 rebuilds gold for those seasons, so a batch costs what its seasons cost. Once
 the stream has caught up, gold is validated and published once for all of
-the run's batches rather than copied after every batch. A mark of the last
-merged batch makes a publication missed by a crash happen on the next call.
+the run's batches rather than copied after every batch. A publication missed
+by a crash happens on the next call, since its seasons still count as unpublished.
 The merge is a ``max`` over versions, so replaying a batch or reading files
 in any order gives the same silver; with the file source's checkpoint every
 file is read once. No watermark: corrections of any age count.
@@ -15,9 +15,8 @@ file is read once. No watermark: corrections of any age count.
 
 from __future__ import annotations
 
-import uuid
+from concurrent.futures import Future
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,54 +40,26 @@ def read_landing_stream(spark: SparkSession, landing_dir: str, max_files: int |
     return reader.csv(landing_dir)
 
 
-def _mark_path(layout: pipeline.Layout, name: str) -> str:
-    return f"{layout.root}/landing_marks/{name}"
-
-
-def _read_mark(spark: SparkSession, path: str) -> str | None:
-    try:
-        row = spark.read.schema("mark string").json(path).first()
-    except AnalysisException:
-        return None
-    return row["mark"] if row else None
-
-
-def _write_mark(spark: SparkSession, path: str, mark: str) -> None:
-    spark.createDataFrame([(mark,)], "mark string").coalesce(1).write.mode("overwrite").json(path)
-
-
-def apply_landed_batch(spark: SparkSession, layout: pipeline.Layout, lines: DataFrame, batch_id: int) -> None:
-    """Merge one batch of landed lines into bronze, silver and gold, then
-    mark gold as changed since its last publication."""
-    pipeline.append_landed(spark, layout, lines, batch_id)
+def apply_landed_batch(spark: SparkSession, layout: pipeline.Layout, lines: DataFrame, batch: str) -> None:
+    """Merge one batch of landed lines into bronze, silver and gold. Bronze
+    keeps them under the batch's name, which no other batch may share."""
+    pipeline.append_landed(spark, layout, lines, batch)
     kept = storage.read_parquet_or_none(spark, layout.bronze_landed, pipeline.landed_store_schema())
-    if kept is None:
-        return
-    batch_lines = kept.where(F.col("batch") == batch_id).drop("batch")
-    versions = pipeline.landed_versions(batch_lines)
-    # The seasons one landing batch touches are bounded by the calendar.
-    seasons = sorted(r["season"] for r in versions.select("season").distinct().collect())
-    if not seasons:
-        return
-    pipeline.upsert_silver(spark, layout, versions, seasons)
-    pipeline.rebuild_gold(spark, layout, seasons)
-    _write_mark(spark, _mark_path(layout, "merged"), f"{batch_id}-{uuid.uuid4().hex}")
+    if kept is not None:
+        batch_lines = kept.where(F.col("batch") == batch).drop("batch")
+        pipeline.merge_landed_versions(spark, layout, pipeline.landed_versions(batch_lines))
 
 
 def publish_merged(
     spark: SparkSession, layout: pipeline.Layout, bounds: quality.Bounds = quality.Bounds()
 ) -> DataFrame | None:
-    """Validate and publish gold if landed batches changed it since the last
+    """Validate and publish gold if it changed since the last
     publication; returns the check report, or ``None`` when nothing changed.
     A failed check leaves the published gold as it was and is retried on the
     next call."""
-    merged = _read_mark(spark, _mark_path(layout, "merged"))
-    if merged is None or merged == _read_mark(spark, _mark_path(layout, "published")):
+    if pipeline.unpublished_seasons(spark, layout) == []:
         return None
-    report = pipeline.validate_and_publish(spark, layout, pipeline.new_run_id(), bounds, on_failure="keep")
-    if not quality.failed_checks(report):
-        _write_mark(spark, _mark_path(layout, "published"), merged)
-    return report
+    return pipeline.validate_and_publish(spark, layout, pipeline.new_run_id(), bounds, on_failure="keep")
 
 
 def landing_stream_refresh(
@@ -104,11 +75,14 @@ def landing_stream_refresh(
     gold. Call again after new files land. ``root`` holds a pipeline
     built by :func:`statline.plans.pipeline.run_pipeline`."""
     layout = pipeline.Layout(root)
+    pipeline.finish_stopped_jobs(spark, layout)
     lines = read_landing_stream(spark, landing_dir, max_files)
+    stream: Future = Future()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_landed_batch(batch.sparkSession, layout, batch, batch_id)
+        # Batch numbers start again with a new checkpoint; the stream's id does not repeat.
+        apply_landed_batch(batch.sparkSession, layout, batch, f"{stream.result()}-{batch_id}")
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
-    run_until_caught_up(writer)
+    run_until_caught_up(writer, stream)
     return publish_merged(spark, layout, bounds)

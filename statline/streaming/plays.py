@@ -50,11 +50,13 @@ def stream_play_ingest(
     """Land plays into bronze Parquet partitioned by season and week, each
     (game_id, play_id) once across batches and restarts. The file sink's log
     makes the output exactly-once; plays without season or week are not
-    landed."""
+    landed. A week's plays of one batch go to one task, so a batch adds one
+    file to each week it has plays of."""
     plays = read_play_stream(spark, source_dir, schema, max_files)
     landed = plays.where(F.col("season").isNotNull() & F.col("week").isNotNull()).dropDuplicates(spec.PLAY_KEY)
     writer = (
-        landed.writeStream.format("parquet")
+        landed.repartition("season", "week")
+        .writeStream.format("parquet")
         .option("path", bronze_dir)
         .option("checkpointLocation", checkpoint)
         .partitionBy("season", "week")
@@ -92,8 +94,13 @@ def stream_passer_rollup(
     changed = sums.select(*ROLLUP_KEYS, *[zero_if_null(c) for c in spec.PASSER_MEASURES])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        stage = f"{rollup_dir}_staging/batch={batch_id}-{uuid.uuid4().hex[:8]}"
-        replace_rows(batch.sparkSession, batch, rollup_dir, ROLLUP_SCHEMA, ROLLUP_KEYS, stage, ["season", "week"])
+        # Stored once: each further use of the batch itself would run the stateful stages again.
+        session = batch.sparkSession
+        stage = f"{rollup_dir}_staging/changed-{batch_id}-{uuid.uuid4().hex[:8]}"
+        storage.write_snapshot(batch, stage)
+        stored = session.read.schema(ROLLUP_SCHEMA).parquet(stage)
+        replace_rows(session, stored, rollup_dir, ROLLUP_SCHEMA, ROLLUP_KEYS, ["season", "week"])
+        storage.remove_folder(session, stage)
 
     writer = changed.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     run_until_caught_up(writer)

@@ -86,25 +86,18 @@ def stream_feed_quality(
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         done = storage.read_parquet_or_none(session, totals_dir, TOTALS_SCHEMA)
-        source = batch
+        stage = f"{state_dir}/staging/changed-{batch_id}-{uuid.uuid4().hex[:8]}"
+        storage.write_snapshot(batch.select(*KEY_STATS_SCHEMA.fieldNames()), stage)
+        source = session.read.schema(KEY_STATS_SCHEMA).parquet(stage)
         if done is None or done.where(F.col("batch") == batch_id).limit(1).count() == 0:
-            stage = f"{state_dir}/staging/changed-{batch_id}-{uuid.uuid4().hex[:8]}"
-            storage.write_snapshot(batch.select(*KEY_STATS_SCHEMA.fieldNames()), stage)
-            source = session.read.schema(KEY_STATS_SCHEMA).parquet(stage)
+            storage.finish_replacement(session, key_dir)
             old = storage.read_parquet_or_none(session, key_dir, KEY_STATS_SCHEMA)
             delta = counter_deltas(old, source).first()
             previous = None if done is None else done.where(F.col("batch") < batch_id).orderBy(F.col("batch").desc()).first()
             totals = [batch_id] + [(previous[c] if previous else 0) + delta[c] for c in COUNTERS]
             storage.write_partitioned(session.createDataFrame([tuple(totals)], TOTALS_SCHEMA), totals_dir, ["batch"])
-        replace_rows(
-            session,
-            source,
-            key_dir,
-            KEY_STATS_SCHEMA,
-            spec.KEYS,
-            f"{state_dir}/staging/keys-{batch_id}-{uuid.uuid4().hex[:8]}",
-            ["season", "week"],
-        )
+        replace_rows(session, source, key_dir, KEY_STATS_SCHEMA, spec.KEYS, ["season", "week"])
+        storage.remove_folder(session, stage)
 
     writer = stats.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
     run_until_caught_up(writer)

@@ -4,6 +4,7 @@ and reruns, on small feeds built here."""
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from statline.operators.quality import QualityGateError
 from statline.plans import pipeline
 from statline.plans.layers import bronze_frame, gold_frame, silver_frame
+from statline.sources import storage
 
 SCHEMA = (
     "player_display_name string, player_id string, season bigint, week bigint, passing_yards double, "
@@ -147,3 +149,95 @@ def test_upsert_is_idempotent_and_landed_wins_ties(spark, tmp_root):
     assert silver[("p4", 3)]["carries"] == 5
     assert len(silver) == 4
     assert pipeline.read_silver(spark, layout).where(F.col("season") == 2023).count() == 2
+
+
+class Stopped(Exception):
+    """Raised by a test in place of a job's end."""
+
+
+@pytest.mark.parametrize(("layer", "partition"), [("bronze", "season=2024/week=1"), ("silver", "season=2024")])
+def test_a_stopped_merge_loses_no_other_players(spark, tmp_root, monkeypatch, layer, partition):
+    pipeline.run_pipeline(spark, feed(spark, CLEAN), tmp_root)
+    layout = pipeline.Layout(tmp_root)
+    live = getattr(layout, layer)
+    write = storage.write_partitioned
+
+    def stop_midway(df, path, *args, **kwargs):
+        if path == live:  # the old partition is gone, the new one not yet there
+            shutil.rmtree(f"{live}/{partition}")
+            raise Stopped
+        write(df, path, *args, **kwargs)
+
+    # Made-up corrections of one player, as a feed row and as a landed line.
+    corrected = feed(spark, [("Ann Lee", "p1", 2024, 1, 300.0, 0.0, at(10))])
+    line = (at(10), "a.csv", 1, "Ann Lee", "p1", "2024", "1", "X", "300", "0", "0", None, "0", "0", "0")
+    lines = spark.createDataFrame([line], pipeline.LANDED_SCHEMA)
+
+    def job():
+        if layer == "bronze":
+            pipeline.refresh_seasons(spark, corrected, tmp_root, [2024], ["Ann Lee"])
+        else:
+            pipeline.merge_landed(spark, lines, tmp_root)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(storage, "write_partitioned", stop_midway)
+        with pytest.raises(Stopped):
+            job()
+    job()
+    got = {r[:4] for r in rows_of(pipeline.read_gold(spark, layout))}
+    assert got == {("p1", 2023, 1, 105), ("p1", 2023, 2, 155), ("p1", 2024, 1, 300), ("p2", 2024, 1, 60), ("p2", 2024, 2, 80)}
+
+
+def test_a_stopped_rebuild_is_finished_by_the_next_job(spark, tmp_root, monkeypatch):
+    pipeline.run_pipeline(spark, feed(spark, CLEAN), tmp_root)
+    layout = pipeline.Layout(tmp_root)
+    before = rows_of(pipeline.read_gold(spark, layout))
+
+    def stop(*args, **kwargs):
+        shutil.rmtree(layout.gold)
+        raise Stopped
+
+    with monkeypatch.context() as patched:
+        patched.setattr(pipeline, "rebuild_gold", stop)
+        with pytest.raises(Stopped):
+            pipeline.run_pipeline(spark, feed(spark, CLEAN), tmp_root)
+    pipeline.refresh_seasons(spark, feed(spark, CLEAN), tmp_root, [2023])
+    assert rows_of(pipeline.read_gold(spark, layout)) == before
+
+
+def test_landed_corrections_survive_the_next_weekly_run(spark, tmp_root):
+    pipeline.run_pipeline(spark, feed(spark, CLEAN), tmp_root)
+    layout = pipeline.Layout(tmp_root)
+    # Made-up landed lines: a correction, the same line again, and one without a player.
+    line = (at(9), "a.csv", 1, "Ann Lee", "p1", "2024", "1", "X", "250", "1", "0", None, "0", "0", "0")
+    lines = spark.createDataFrame([line, line, (at(9), "a.csv", 2, "?", None, *line[5:])], pipeline.LANDED_SCHEMA)
+    for _ in range(2):
+        pipeline.merge_landed(spark, lines, tmp_root)
+    assert spark.read.parquet(layout.bronze_landed).count() == 1
+    pipeline.run_pipeline(spark, feed(spark, CLEAN), tmp_root)
+    silver = pipeline.read_silver(spark, layout)
+    assert [r["total_yards"] for r in silver.where("source = 'landed'").collect()] == [250]
+    outcomes = pipeline.landed_outcomes(spark, lines, tmp_root, bronze_frame(feed(spark, CLEAN)).schema)
+    assert sorted((r["line_no"], r["outcome"], r["feed_total_yards"], r["total_yards"]) for r in outcomes.collect()) == [
+        (1, "applied", 205, 250), (2, "rejected", None, None),
+    ]
+
+
+def test_a_refresh_publishes_only_changed_seasons(spark, tmp_root):
+    pipeline.run_pipeline(spark, feed(spark, CLEAN), tmp_root)
+    layout = pipeline.Layout(tmp_root)
+    first = pipeline.published_version(spark, layout)
+    corrected = [("Ann Lee", "p1", 2024, 1, 300.0, 0.0, at(10))]
+    pipeline.refresh_seasons(spark, feed(spark, corrected), tmp_root, [2024], ["Ann Lee"])
+    second = pipeline.published_version(spark, layout)
+    assert pipeline.published_manifest(spark, layout)["seasons"] == {2023: first, 2024: second}
+    assert spark.read.parquet(layout.published_gold(second)).select("season").distinct().count() == 1
+    assert rows_of(spark.table("gold.player_weekly")) == rows_of(pipeline.read_gold(spark, layout))
+    # A failed check publishes nothing; what it held back is published with the next change.
+    bad = feed(spark, [("Bo Ray", "p2", 2023, 1, -9.0, 0.0, at(11))])
+    with pytest.raises(QualityGateError):
+        pipeline.refresh_seasons(spark, bad, tmp_root, [2023])
+    assert pipeline.published_version(spark, layout) == second
+    good = feed(spark, [("Bo Ray", "p2", 2023, 1, 9.0, 0.0, at(11))])
+    pipeline.refresh_seasons(spark, good, tmp_root, [2023])
+    assert rows_of(spark.table("gold.player_weekly")) == rows_of(pipeline.read_gold(spark, layout))

@@ -95,3 +95,12 @@ def test_register_table_at_a_path_with_a_quote(spark, tmp_root):
     storage.write_snapshot(gold, path, ["season"])
     storage.register_table(spark, "gold.quoted", path, f"{tmp_root}/cat'alog", spec.GOLD_SCHEMA, ["season"])
     assert [tuple(r) for r in spark.table("gold.quoted").select("player_id", "season").collect()] == [("p", 2023)]
+
+
+def test_csv_keeps_line_breaks_and_backslashes(spark, tmp_root):
+    # Made-up text with every character that CSV files treat specially.
+    texts = ["a\nb", "c\r\nd", "\\N", "\\n", "\\", "\\\\b", 'say "x", y', " pad ", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    storage.export_csv(df, f"{tmp_root}/csv")
+    back = storage.read_csv(spark, f"{tmp_root}/csv", df.schema)
+    assert [r["text"] for r in back.orderBy("id").collect()] == texts

@@ -112,7 +112,7 @@ def test_landing_stream_publishes_once_per_run_and_recovers(spark, tmp_root):
     extra = spark.createDataFrame(
         [(later, "c.csv", 1, "Bo Ray", "p2", "2023", "2", "Z", "5", "0", "0", None, "5", "0", "0")], pipeline.LANDED_SCHEMA
     )
-    landing.apply_landed_batch(spark, layout, extra, 99)
+    landing.apply_landed_batch(spark, layout, extra, "by hand")
     assert pipeline.published_version(spark, layout) == second
     assert landing.landing_stream_refresh(spark, landing_dir, root, ckpt) is not None
     third = pipeline.published_version(spark, layout)
