@@ -32,10 +32,11 @@ def latest_version(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     return df.groupBy(*keys).agg(best).select(*keys, "__best.*").select(*df.columns)
 
 
-def distinct_plays(plays: DataFrame, key: Sequence[str] = ("game_id", "play_id")) -> DataFrame:
-    """Each play once. Repeated deliveries of a play are exact copies, so any
-    copy stands for the play; the grouping combines copies map-side."""
-    return plays.dropDuplicates(list(key))
+def distinct_plays(plays: DataFrame) -> DataFrame:
+    """Each play once, for rows that hold the play's key. Repeated deliveries
+    are exact copies, so whole rows are compared: a hash aggregation, where
+    keeping the first row of each key would sort."""
+    return plays.distinct()
 
 
 def adjacent_rows(
