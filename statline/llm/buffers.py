@@ -78,6 +78,33 @@ def word_spans(buffer: np.ndarray, is_space: np.ndarray = IS_SPACE) -> tuple[np.
     return edges[::2], edges[1::2]
 
 
+def _unspaced() -> np.ndarray:
+    """The first two bytes of the characters of scripts written without spaces between words."""
+    table = np.zeros(1 << 16, bool)
+    for first, last in ((0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE9BF), (0xEFA4, 0xEFAB), (0xF0A0, 0xF0B3)):
+        table[first : last + 1] = True  # Thai and Lao, Burmese, Khmer, kana and ideographs
+    return table
+
+
+UNSPACED = _unspaced()
+
+
+def word_units(buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words, with each character of a script without spaces as a unit of its own.
+
+    Returns where the units start and end, and which of them are such characters.
+    """
+    high = np.flatnonzero(buffer >= 0xE0)
+    high = high[UNSPACED[(buffer[high].astype(np.uint16) << np.uint16(8)) | buffer[np.minimum(high + 1, len(buffer) - 1)]]]
+    if not len(high):
+        return starts, ends, np.zeros(len(starts), bool)
+    after = np.minimum(high + 3 + (buffer[high] >= 0xF0), len(buffer) - 1)
+    cuts = np.union1d(high, after)
+    cuts = cuts[~(IS_SPACE[buffer[cuts]] | IS_SPACE[buffer[cuts - 1]])]  # those within a word
+    starts, ends = np.union1d(starts, cuts), np.union1d(ends, cuts)
+    return starts, ends, np.isin(starts, high)
+
+
 def span_hashes(buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Rolling hash of each span: equal bytes give equal hashes wherever they stand."""
     sums = np.zeros(len(buffer) + 1, np.uint64)

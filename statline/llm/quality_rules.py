@@ -1,12 +1,18 @@
-"""Rules on text quality: repetition, length and n-gram perplexity.
-
-Perplexity comes from a modified Kneser-Ney model over runs of four letters,
-counted by Spark in the whole corpus. Letters fall into 32 classes, so the
-model has at most 32**4 runs however large the corpus grows; it is kept as a
-sorted array of run codes beside their log-probabilities. Text of another kind
-than the corpus (noise, markup, shouting) has high perplexity, and mechanical
-repetition has low; each language gets its own band, set by the quartiles of
-its documents.
+"""Rules on text quality: repetition, length and perplexity of letters and words.
+
+Letter perplexity comes from a modified Kneser-Ney model over runs of four
+letters, counted by Spark in the whole corpus. Letters fall into 32 classes, so
+this model shows the shape of a text and stays small: a sorted array of run
+codes beside their log-probabilities.
+
+Word perplexity comes from how often each word of a text stands in all other
+texts. These counts grow with the corpus and tell real words from made-up ones
+in any script. The few most common words are scored where the text is read; the
+others are joined to the counts by hash.
+
+Text of another kind than the corpus (noise, markup, shouting) has high
+perplexity, and mechanical repetition has low; each language gets its own bands,
+set by the quartiles of its documents.
 """
 
 from __future__ import annotations
@@ -19,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statline.llm.buffers import IS_SPACE, buffers, chunks, mix, span_hashes, word_spans
+from statline.llm.buffers import IS_SPACE, buffers, chunks, mix, span_hashes, word_spans, word_units
 from statline.session import shared_dir
 from statline.sources.tables import read_table
 
@@ -32,6 +38,12 @@ REPEAT_WINDOW = 5
 BAND = 3.5
 # A mean over few words strays further; a text of this many words gets a band wider by the square root of two.
 SHORT_TEXT_WORDS = 100
+# A word is common if it makes up this share of all letters; as a word has a letter, at most 2**22 words are.
+COMMON_SHARE = 2.0**-22
+# A word that no other text has counts as found this often.
+UNSEEN = 0.5
+# Words whose hashes a task holds at a time while it counts them.
+COUNTED_WORDS = 1 << 22
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -168,16 +180,104 @@ def _repeated(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.cumsum(edges[:-1]) > 0)
 
 
-def measured(docs: DataFrame, model: LetterModel, *keep: Column | str) -> DataFrame:
+def word_hashes(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hash of every word and the position of its text, for some texts at a time.
+
+    A character of a script without spaces counts together with the next one.
+    """
+    for first, _, buffer, text_starts in buffers(texts):
+        starts, ends, single = word_units(buffer, *word_spans(buffer))
+        pairs = np.flatnonzero(single[:-1] & single[1:] & (ends[:-1] == starts[1:]))
+        ends = ends.copy()
+        ends[pairs] = ends[pairs + 1]
+        yield span_hashes(buffer, starts, ends), np.searchsorted(text_starts, starts, side="right") - 1 + first
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """How often each word found more than once occurs in all texts: columns ``word`` (its hash) and ``count``."""
+
+    def total(found: list[np.ndarray]) -> pa.RecordBatch:
+        words, counts = np.unique(np.concatenate(found), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "count"])
+
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [np.zeros(0, np.uint64)], 0
+        for part in chunks(parts):
+            for words, _ in word_hashes([t or b"" for t in part["text"].to_pylist()]):
+                held.append(words)
+                size += len(words)
+                if size >= COUNTED_WORDS:
+                    yield total(held)
+                    held, size = [np.zeros(0, np.uint64)], 0
+        yield total(held)
+
+    texts = docs.select(F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")).where("count > 1")
+
+
+def familiarity(texts: list[bytes], common: np.ndarray, counts: np.ndarray) -> dict[str, pa.Array]:
+    """What the sorted ``common`` words add to the log-counts of each text, and its other words.
+
+    Those that a text repeats come first, and only they have an entry in ``times``.
+    """
+    n_units, known = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+    rest, rest_times = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
+    n_rest, n_times = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
+    for words, of in word_hashes(texts):
+        n_units += np.bincount(of, minlength=len(texts))
+        order = np.lexsort((words, of))
+        words, of = words[order], of[order]
+        new = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (of[1:] != of[:-1])))[: len(words)]
+        times = np.diff(np.append(new, len(words)))
+        words, of = words[new], of[new]
+        at = np.minimum(np.searchsorted(common, words), max(len(common) - 1, 0))
+        is_common = common[at] == words if len(common) else np.zeros(len(words), bool)
+        others = counts[at[is_common]] - times[is_common]
+        known += np.bincount(of[is_common], times[is_common] * np.log(np.maximum(others, UNSEEN)), len(texts))
+        words, of, times = words[~is_common], of[~is_common], times[~is_common]
+        order = np.lexsort((times == 1, of))
+        rest.append(words[order])
+        rest_times.append(times[order][times[order] > 1].astype(np.int32))
+        n_rest += np.bincount(of, minlength=len(texts))
+        n_times += np.bincount(of[times > 1], minlength=len(texts))
+
+    def lists(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+
+    words, times = lists(n_rest, np.concatenate(rest).view(np.int64)), lists(n_times, np.concatenate(rest_times))
+    return {"n_units": pa.array(n_units), "known": pa.array(known), "words": words, "times": times}
+
+
+def with_word_fluency(rows: DataFrame, counts: DataFrame, n_letters: int) -> DataFrame:
+    """``rows`` with the mean log-probability of their words, each counted in all other texts."""
+    times = F.coalesce(F.get("times", "at"), F.lit(1)).alias("times")
+    pairs = rows.select("row", "times", F.posexplode("words").alias("at", "word")).select("row", "word", times)
+    rare = counts.where(F.col("count") < COMMON_SHARE * n_letters).hint("shuffle_hash")
+    others = F.greatest(F.coalesce("count", F.lit(0)) - F.col("times"), F.lit(UNSEEN))
+    sums = pairs.join(rare, "word", "left").groupBy("row").agg(F.sum(F.col("times") * F.log(others)).alias("rest"))
+    total = F.broadcast(rows.agg(F.greatest(F.sum("n_units"), F.lit(1)).alias("total")))  # one row
+    mean = (F.col("known") + F.coalesce("rest", F.lit(0.0))) / F.greatest("n_units", F.lit(1))
+    return rows.join(sums, "row", "left").crossJoin(total).withColumn("word_fluency", mean - F.log("total")).drop(
+        "row", "words", "times", "known", "rest", "n_units", "total"
+    )
+
+
+def measured(docs: DataFrame, model: LetterModel, common: pa.Table, *keep: Column | str) -> DataFrame:
     """The columns ``keep`` of ``docs`` with the measures of ``text``; a null text counts as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most 32**4 runs
-    counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, fluency double"
+    order = np.argsort(common["word"].to_numpy().view(np.uint64))
+    words = common["word"].to_numpy().view(np.uint64)[order], common["count"].to_numpy()[order]
+    shared = docs.sparkSession.sparkContext.broadcast((model, *words))  # at most 32**4 runs and 2**22 words
+    counts = (
+        "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, fluency double, "
+        "n_units long, known double, words array<long>, times array<int>"
+    )
 
     @F.arrow_udf(counts)
     def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in chunks(parts):
-            found = measure([t or b"" for t in part.to_pylist()], shared.value)
-            yield pa.StructArray.from_arrays([pa.array(v) for v in found.values()], list(found))
+            texts, (letters, *words) = [t or b"" for t in part.to_pylist()], shared.value
+            found = {name: pa.array(v) for name, v in measure(texts, letters).items()} | familiarity(texts, *words)
+            yield pa.StructArray.from_arrays(list(found.values()), list(found))
 
     return docs.select(*keep, run.asNondeterministic()(F.col("text").cast("binary")).alias("_found")).select("*", "_found.*").drop("_found")
 
@@ -187,24 +287,28 @@ def apply_rules(docs: DataFrame, band: float = BAND) -> DataFrame:
 
     The base rules reject texts of fewer than ``MIN_WORDS`` words and texts of
     which more than ``MAX_REPEATED_PERCENT`` percent repeats. The others are
-    rejected if their perplexity lies outside the band of their ``lang``; a null
-    language is one of its own.
+    rejected if the perplexity of their letters or of their words lies outside
+    the band of their ``lang``; a null language is one of its own.
     """
     shared_dir(docs.sparkSession)
     runs = count_runs(docs).toArrow()  # at most 32**4 rows
     model = kneser_ney(runs["run"].to_numpy(), runs["count"].to_numpy())
+    n_letters = int(runs["count"].to_numpy().sum())
+    counts = count_words(docs).checkpoint(eager=True)
+    common = counts.where(F.col("count") >= COMMON_SHARE * n_letters).toArrow()  # at most 2**22 rows
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    rows = measured(docs, model, "doc_id", "lang").withColumn("base_failed", failed).checkpoint(eager=True)
-    quartiles = F.percentile(F.round("fluency", 3), F.array(F.lit(0.25), F.lit(0.75)))
-    bands = (
-        rows.where("NOT base_failed")
-        .groupBy(F.col("lang").alias("band_lang"))
-        .agg(quartiles.alias("q"))
-        .select("band_lang", F.col("q")[0].alias("low"), F.col("q")[1].alias("high"))
-        .withColumn("reach", band * F.greatest(F.col("high") - F.col("low"), F.lit(0.01)))
-    )
-    reach = F.col("reach") * F.sqrt(1 + SHORT_TEXT_WORDS / F.greatest("n_words", F.lit(1)))
-    inside = F.col("fluency").between(F.col("low") - reach, F.col("high") + reach)
+    rows = measured(docs, model, common, "doc_id", "lang", F.monotonically_increasing_id().alias("row")).checkpoint(eager=True)
+    rows = with_word_fluency(rows, counts, n_letters).withColumn("base_failed", failed).checkpoint(eager=True)
+    scores = ("fluency", "word_fluency")
+    quartiles = [F.percentile(F.round(s, 3), F.array(F.lit(0.25), F.lit(0.75))).alias(f"{s}_band") for s in scores]
+    bands = rows.where("NOT base_failed").groupBy(F.col("lang").alias("band_lang")).agg(*quartiles)
+    wider = F.sqrt(1 + SHORT_TEXT_WORDS / F.greatest("n_words", F.lit(1)))
+
+    def inside(score: str) -> Column:
+        low, high = F.col(f"{score}_band")[0], F.col(f"{score}_band")[1]
+        reach = band * F.greatest(high - low, F.lit(0.01)) * wider
+        return F.col(score).between(low - reach, high + reach)
+
     return rows.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left").select(
         "doc_id",
         "n_words",
@@ -213,8 +317,9 @@ def apply_rules(docs: DataFrame, band: float = BAND) -> DataFrame:
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
-        (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"),
+        (~F.col("base_failed") & F.coalesce(inside("fluency") & inside("word_fluency"), F.lit(False))).alias("kept"),
         F.exp(-F.col("fluency")).alias("perplexity"),
+        F.exp(-F.col("word_fluency")).alias("word_perplexity"),
     )
 
 

@@ -188,6 +188,30 @@ def test_rule_measures_equal_brute_force(docs, texts):
     assert quality_rules.apply_rules(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("share", [2.0**-22, 0.001, 1.0])  # all words common, some, none
+def test_word_perplexity_counts_the_other_texts(spark, docs, texts, monkeypatch, share):
+    monkeypatch.setattr(quality_rules, "COMMON_SHARE", share)
+    monkeypatch.setattr(quality_rules, "COUNTED_WORDS", 500)
+    rows = [(i, (t or "").split()) for i, t in texts]
+    counts = Counter(w for _, words in rows for w in words)
+    expected = []
+    for i, words in rows:
+        logs = [np.log(max(counts[w] - words.count(w), 0.5) / counts.total()) for w in words]
+        expected.append((i or -1, np.exp(-np.mean(logs)) if words else counts.total()))
+    found = [(r.doc_id or -1, r.word_perplexity) for r in quality_rules.apply_rules(docs).collect()]
+    assert np.array(sorted(found)) == pytest.approx(np.array(sorted(expected)))
+
+
+@pytest.mark.parametrize(("letters", "gap"), [("αβγδεηικλμνοπρστ", " "), ("山水火木金土日月人口目耳手足心力", "")])
+def test_gibberish_is_told_from_text_in_the_same_script(spark, letters, gap):
+    rng = random.Random(5)
+    words = ["".join(rng.choices(letters, k=5)) for _ in range(60)]
+    rows = [(i, " ".join(gap.join(rng.choices(words, k=4)) for _ in range(60)), "xx") for i in range(40)]
+    rows.append((99, " ".join(gap.join("".join(rng.choices(letters, k=5)) for _ in range(4)) for _ in range(60)), "xx"))  # made-up gibberish
+    found = {r.doc_id for r in quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect() if not r.kept}
+    assert found == {99}
+
+
 def test_letter_model_gives_probabilities():
     rng = np.random.default_rng(0)
     runs, counts = np.unique(rng.integers(0, 32**4, 3000) % 5000, return_counts=True)
