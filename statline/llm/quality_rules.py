@@ -35,7 +35,7 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 # A language's band reaches this many quartile distances beyond its quartiles.
-BAND = 3.5
+BAND = 2.5
 # A mean over few words strays further; a text of this many words gets a band wider by the square root of two.
 SHORT_TEXT_WORDS = 100
 # A word is common if it makes up this share of all letters; as a word has a letter, at most 2**22 words are.

@@ -212,6 +212,14 @@ def test_gibberish_is_told_from_text_in_the_same_script(spark, letters, gap):
     assert found == {99}
 
 
+def test_junk_is_rejected_and_good_text_kept(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    rows = quality_rules.quality_rules(spark, data).where("NOT base_failed").join(spark.read.parquet(f"{data}/labels.parquet"), "doc_id").collect()
+    kept = {label: [r.kept for r in rows if r.quality == label] for label in (0, 1)}
+    assert np.mean(kept[0]) < 0.1
+    assert np.mean(kept[1]) > 0.99
+
+
 def test_letter_model_gives_probabilities():
     rng = np.random.default_rng(0)
     runs, counts = np.unique(rng.integers(0, 32**4, 3000) % 5000, return_counts=True)
