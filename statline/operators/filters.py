@@ -46,11 +46,3 @@ def sort_timeline(df: DataFrame, entity: Sequence[str] | None = None) -> DataFra
     to final output."""
     entity = spec.ENTITY if entity is None else list(entity)
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in entity + spec.PERIOD])
-
-
-def latest_season(df: DataFrame, entity: Sequence[str] | None = None) -> DataFrame:
-    """Rows of each entity's highest season, as a semi join with the
-    per-entity maximum (an aggregation combined map-side)."""
-    entity = spec.ENTITY if entity is None else list(entity)
-    top = df.groupBy(*entity).agg(F.max("season").alias("season"))
-    return df.join(top, entity + ["season"], "left_semi")

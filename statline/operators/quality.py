@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 
 from statline import spec
 
+# The counts a report is made of. They add up over any split by key columns.
+COUNTS = ["rows", "dup_keys", "null_keys", "bad_season", "bad_week", "bad_total"]
+
 CHECKS = [
     "not_empty",
     "unique_keys",
@@ -88,10 +91,11 @@ def key_stats(
     )
 
 
-def totals_from_key_stats(stats: DataFrame) -> DataFrame:
-    """One row of the six counts: rows, keys seen more than once, NULL key
-    cells and rows breaking each bound."""
-    return stats.agg(
+def totals_from_key_stats(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The six counts: rows, keys seen more than once, NULL key cells and rows
+    breaking each bound. One row in all, or one for each value of the key
+    columns ``by``."""
+    return stats.groupBy(*by).agg(
         F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
         F.count_if(F.col("rows") > 1).alias("dup_keys"),
         F.coalesce(F.sum("null_keys"), F.lit(0)).alias("null_keys"),

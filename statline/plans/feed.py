@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 from statline import spec
 from statline.operators import quality
 from statline.operators.versions import changed_columns, latest_version, version_history
-from statline.plans.layers import GOLD_SQL, feed_gold
+from statline.plans import pipeline
+from statline.plans.layers import GOLD_SQL, bronze_frame, feed_gold
 from statline.session import new_work_root
 from statline.sources import storage
 from statline.sources.tables import read_table
@@ -41,16 +42,47 @@ def quarantine_rows(feed: DataFrame, bounds: quality.Bounds = quality.Bounds())
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Feed rows that break a row rule, each with the sorted rules it breaks.
-    The quarantine is written to its own table and only clean rows are passed
-    on for ingest (written beside it)."""
+    The quarantine is written to its own table; only clean rows are ingested
+    into bronze, beside it."""
     root = root or new_work_root(spark, "quarantine")
     bad, clean = quarantine_rows(read_table(spark, data_dir, "player_weeks"))
     storage.write_snapshot(bad, f"{root}/quarantine")
-    storage.write_snapshot(clean, f"{root}/clean")
+    storage.write_partitioned(bronze_frame(clean), f"{root}/bronze", ["season", "week"], sort_by=spec.FILE_ORDER)
     back = spark.read.parquet(f"{root}/quarantine")
     return back.select(*spec.KEYS, "published_at", "reasons")
 
 
+def account_rows(feed: DataFrame) -> DataFrame:
+    """What becomes of each season's feed rows on the way to gold: without season
+    or week, repeats of the same version, versions that a later one replaced,
+    and those that gold is made of.
+
+    Rows are counted by version, then by player-week, then by season. Each step
+    combines map-side, so a version repeated any number of times is no burden.
+    """
+    versions = feed.groupBy(*spec.KEYS, "published_at").agg(F.count(F.lit(1)).alias("rows"))
+    weeks = versions.groupBy(*spec.KEYS).agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("versions"))
+    keyed = F.col("season").isNotNull() & F.col("week").isNotNull()
+    total = lambda counted: F.coalesce(F.sum(counted), F.lit(0))
+    return weeks.groupBy("season").agg(
+        F.sum("rows").alias("feed_rows"),
+        total(F.when(~keyed, F.col("rows"))).alias("null_key_rows"),
+        total(F.when(keyed, F.col("rows") - F.col("versions"))).alias("repeated_rows"),
+        total(F.when(keyed, F.col("versions") - 1)).alias("superseded_rows"),
+        F.count_if(keyed).alias("gold_rows"),
+    )
+
+
+def account_feed_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """A full weekly run, which logs the rows that it writes to bronze, silver and
+    gold; returns for each season which feed rows reached gold and why the
+    others did not."""
+    root = root or new_work_root(spark, "account_rows")
+    feed = read_table(spark, data_dir, "player_weeks")
+    pipeline.run_pipeline(spark, feed, root, on_failure="keep")
+    return account_rows(feed)
+
+
 def player_week_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct version of each player-week with its validity interval."""
     return version_history(read_table(spark, data_dir, "player_weeks"), spec.KEYS)
@@ -165,6 +197,21 @@ FROM player_weeks
 """
 QUARANTINE_FEED_ROWS_SQL = f"SELECT * FROM ({QUARANTINE_FEED_ROWS_SQL}) q WHERE len(reasons) > 0"
 
+ACCOUNT_FEED_ROWS_SQL = """
+WITH numbered AS (
+  SELECT season, season IS NOT NULL AND week IS NOT NULL AS keyed,
+         row_number() OVER (PARTITION BY player_id, season, week, published_at) AS copy,
+         published_at = max(published_at) OVER (PARTITION BY player_id, season, week) AS latest
+  FROM player_weeks
+)
+SELECT season, CAST(count(*) AS BIGINT) AS feed_rows,
+       CAST(count(*) FILTER (WHERE NOT keyed) AS BIGINT) AS null_key_rows,
+       CAST(count(*) FILTER (WHERE keyed AND copy > 1) AS BIGINT) AS repeated_rows,
+       CAST(count(*) FILTER (WHERE keyed AND copy = 1 AND NOT latest) AS BIGINT) AS superseded_rows,
+       CAST(count(*) FILTER (WHERE keyed AND copy = 1 AND latest) AS BIGINT) AS gold_rows
+FROM numbered GROUP BY season
+"""
+
 PLAYER_WEEK_HISTORY_SQL = """
 SELECT *, published_at AS valid_from,
        lead(published_at) OVER (PARTITION BY player_id, season, week ORDER BY published_at) AS valid_to,

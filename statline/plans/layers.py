@@ -29,9 +29,9 @@ from statline.operators.normalize import (
 )
 from statline.operators.versions import latest_version
 from statline.operators.windows import rolling_mean
-from statline.session import new_work_root
+from statline.session import new_work_root, shared_dir
 from statline.sources import storage
-from statline.sources.tables import parse_season_list, read_table
+from statline.sources.tables import parse_season_list, read_table, scan_weekly_feed
 
 log = logging.getLogger(__name__)
 
@@ -139,6 +139,14 @@ def feed_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_frame(bronze_frame(read_table(spark, data_dir, "player_weeks")))
 
 
+def report_partitions(bronze: DataFrame) -> None:
+    """Log the rows in each season and week of stored bronze, one line for each
+    partition. Parquet footers answer the counts; no data is read."""
+    counts = bronze.groupBy("season", "week").agg(F.count(F.lit(1)).alias("rows"))
+    for row in counts.orderBy("season", "week").collect():
+        log.info("bronze season %s week %s: %s rows", *row)
+
+
 def bronze_schema(feed: DataFrame) -> T.StructType:
     """Schema of the bronze frame of ``feed``."""
     return bronze_frame(feed).schema
@@ -159,14 +167,17 @@ def ingest_bronze(
     root: str | None = None,
 ) -> DataFrame:
     """Land the weekly feed for chosen seasons and players as bronze Parquet
-    partitioned by season and week, and return the rows read back."""
+    partitioned by season and week, log each partition's rows, and return the
+    rows read back."""
     root = root or new_work_root(spark, "ingest_bronze")
-    feed = read_table(spark, data_dir, "player_weeks")
-    bronze = bronze_frame(feed, seasons, players)
+    bronze = bronze_frame(scan_weekly_feed(spark, data_dir, seasons), players=players)
     path = f"{root}/bronze"
     storage.write_partitioned(bronze, path, ["season", "week"], sort_by=spec.FILE_ORDER)
     back = storage.read_parquet_or_none(spark, path, bronze.schema)
-    return back if back is not None else spark.createDataFrame([], bronze.schema)
+    if back is None:
+        return spark.createDataFrame([], bronze.schema)
+    report_partitions(back)
+    return back
 
 
 def bronze_partition_counts(
@@ -193,12 +204,17 @@ def build_silver(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 def build_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build gold from the feed, store it partitioned by season, publish
-    ``gold.player_weekly``, export it as CSV and return its rows."""
+    ``gold.player_weekly``, export it as CSV and return its rows.
+
+    Nothing is checked here. So a build without a ``root``, into a scratch
+    folder, never takes the place of a table that lies anywhere else.
+    """
+    scratch = root is None
     root = root or new_work_root(spark, "build_gold")
-    gold = feed_gold(spark, data_dir)
     path = f"{root}/gold"
-    storage.write_snapshot(gold, path, ["season"], sort_by=spec.FILE_ORDER)
-    storage.register_table(spark, GOLD_TABLE, path, f"{root}/catalog", spec.GOLD_SCHEMA, ["season"])
+    storage.write_snapshot(feed_gold(spark, data_dir), path, ["season"], sort_by=spec.FILE_ORDER, ranges=True)
+    if not scratch or storage.table_lies_in(spark, GOLD_TABLE, shared_dir(spark)):
+        storage.register_table(spark, GOLD_TABLE, path, f"{root}/catalog", spec.GOLD_SCHEMA, ["season"])
     back = storage.read_partitioned(spark, path, spec.GOLD_SCHEMA)
     storage.export_csv(back, f"{root}/gold_csv")
     return back

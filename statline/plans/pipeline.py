@@ -5,12 +5,15 @@ Storage under one root folder (on shared storage):
 
 - ``bronze/``         weekly feed rows as landed, partitioned by season and week
 - ``bronze_landed/``  landed text records, kept for good, one folder per batch
+- ``quarantine_landed/``  damaged lines of landed files, one folder per batch
 - ``silver/``         one row per (player, season, week) with lineage, by season
 - ``gold/``           the current gold build, by season
 - ``published/``      validated gold and its CSV export. A version's folder
                       holds the seasons that changed since the version before;
                       the catalog table ``gold.player_weekly`` points each
                       season at its latest
+- ``checked/``        the check counts of each season of gold, and which seasons
+                      were rebuilt since
 - ``reports/``        each run's check report
 - ``*_staging/``      merged rows written before they replace a partition
 
@@ -25,10 +28,9 @@ import json
 import logging
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +50,7 @@ from statline.plans.layers import (
     bronze_frame,
     gold_frame,
     keep_latest_versions,
+    report_partitions,
     silver_columns,
     silver_lineage_schema,
     typed_feed_versions,
@@ -78,6 +81,10 @@ class Layout:
     def bronze_landed(self) -> str:
         return f"{self.root}/bronze_landed"
 
+    @property
+    def quarantine_landed(self) -> str:
+        return f"{self.root}/quarantine_landed"
+
     @property
     def silver(self) -> str:
         return f"{self.root}/silver"
@@ -97,6 +104,13 @@ class Layout:
     def gold_changes(self, version: str | None) -> str:
         return f"{self.root}/gold_changes/after={version}"
 
+    @property
+    def checked(self) -> str:
+        return f"{self.root}/checked/counts"
+
+    def unchecked(self, check_id: str | None) -> str:
+        return f"{self.root}/checked/changes/after={check_id}"
+
     @property
     def catalog(self) -> str:
         return f"{self.root}/catalog"
@@ -130,10 +144,10 @@ def read_bronze(spark: SparkSession, layout: Layout, schema: T.StructType, seaso
 
 def merge_into_bronze(
     spark: SparkSession, layout: Layout, new: DataFrame, seasons: Sequence[int] | None = None
-) -> DataFrame:
+) -> None:
     """Replace every bronze row sharing a (player, season, week) with ``new``'s
     rows, keep other players' rows in the same partitions, and touch only the
-    partitions ``new`` has rows for. Returns those partitions' row counts."""
+    partitions ``new`` has rows for."""
     storage.finish_replacement(spark, layout.bronze)
     old = read_bronze(spark, layout, new.schema, seasons)
     if old is None:
@@ -144,22 +158,16 @@ def merge_into_bronze(
         kept = in_parts.join(new.select(*spec.KEYS).distinct(), spec.KEYS, "left_anti")
         merged = kept.unionByName(new)
     storage.replace_partitions(merged, layout.bronze, ["season", "week"], sort_by=spec.FILE_ORDER)
-    return partition_rows(spark, layout, new)
-
+    report_bronze(spark, layout, new.schema, seasons)
 
-def partition_rows(spark: SparkSession, layout: Layout, written: DataFrame) -> DataFrame:
-    """Bronze rows in each season and week that ``written`` has rows for."""
-    bronze = read_bronze(spark, layout, written.schema)
-    if bronze is None:
-        return spark.createDataFrame([], "season bigint, week bigint, rows bigint")
-    counts = bronze.groupBy("season", "week").agg(F.count(F.lit(1)).alias("rows"))
-    return counts.join(written.select("season", "week").distinct(), ["season", "week"], "left_semi")
 
-
-def _log_partitions(counts: DataFrame) -> None:
-    """One line for each partition folder written."""
-    for row in counts.orderBy("season", "week").toLocalIterator():
-        log.info("bronze season %s week %s: %s rows", *row)
+def report_bronze(
+    spark: SparkSession, layout: Layout, schema: T.StructType, seasons: Sequence[int] | None = None
+) -> None:
+    """Log the rows of each stored season and week, of ``seasons`` only when set."""
+    bronze = read_bronze(spark, layout, schema, seasons)
+    if bronze is not None:
+        report_partitions(bronze)
 
 
 def landed_versions(landed_rows: DataFrame) -> DataFrame:
@@ -189,10 +197,9 @@ def rebuild_silver(
     if versions is None:
         return
     silver = keep_latest_versions(versions)
-    if seasons is None:
-        storage.write_snapshot(silver, layout.silver, ["season"], sort_by=spec.FILE_ORDER)
-    else:
-        storage.write_partitioned(silver, layout.silver, ["season"], sort_by=spec.FILE_ORDER)
+    write = storage.write_snapshot if seasons is None else storage.write_partitioned
+    rows = storage.write_counted(write, silver, layout.silver, ["season"], sort_by=spec.FILE_ORDER)
+    log.info("silver: wrote %s rows", rows)
     storage.register_table(spark, SILVER_TABLE, layout.silver, layout.catalog, silver.schema, ["season"])
 
 
@@ -247,16 +254,17 @@ def rebuild_gold(spark: SparkSession, layout: Layout, seasons: Sequence[int] | N
     """Recompute gold from silver, for the given seasons only when set. Rolling
     means never cross seasons, so a season is rebuilt alone."""
     changed = [(None,)] if seasons is None else [(season,) for season in seasons]
-    changes = layout.gold_changes(published_version(spark, layout))
-    spark.createDataFrame(changed, CHANGES_SCHEMA).coalesce(1).write.mode("append").json(changes)
+    changed = spark.createDataFrame(changed, CHANGES_SCHEMA).coalesce(1)
+    changed.write.mode("append").json(layout.gold_changes(published_version(spark, layout)))
+    checks = last_checks(spark, layout)
+    changed.write.mode("append").json(layout.unchecked(checks and checks["check_id"]))
     silver = read_silver(spark, layout, seasons)
     if silver is None:
         return
     gold = gold_frame(silver.select(*silver_columns(silver)))
-    if seasons is None:
-        storage.write_snapshot(gold, layout.gold, ["season"], sort_by=spec.FILE_ORDER)
-    else:
-        storage.write_partitioned(gold, layout.gold, ["season"], sort_by=spec.FILE_ORDER)
+    write = storage.write_snapshot if seasons is None else storage.write_partitioned
+    rows = storage.write_counted(write, gold, layout.gold, ["season"], sort_by=spec.FILE_ORDER)
+    log.info("gold: wrote %s rows", rows)
 
 
 def read_gold(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -284,14 +292,16 @@ def published_version(spark: SparkSession, layout: Layout) -> str | None:
 def unpublished_seasons(spark: SparkSession, layout: Layout) -> list[int] | None:
     """Seasons of gold rebuilt since the last publication; ``None`` means all."""
     version = published_version(spark, layout)
-    try:
-        changes = spark.read.schema(CHANGES_SCHEMA).json(layout.gold_changes(version)).distinct().collect()
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return []
-        raise
-    seasons = [r["season"] for r in changes]
-    return None if version is None or None in seasons else sorted(seasons)
+    changed = _noted_seasons(spark, layout.gold_changes(version))
+    return None if version is None and changed != [] else changed
+
+
+def _noted_seasons(spark: SparkSession, path: str) -> list[int] | None:
+    """Seasons noted as rebuilt at ``path``; ``None`` means all."""
+    if not storage.exists(spark, path):
+        return []
+    seasons = {r["season"] for r in spark.read.schema(CHANGES_SCHEMA).json(path).distinct().collect()}
+    return None if None in seasons else sorted(seasons)
 
 
 def publish_gold(spark: SparkSession, layout: Layout, version: str) -> None:
@@ -319,6 +329,38 @@ def register_gold(spark: SparkSession, layout: Layout) -> None:
     storage.register_locations(spark, GOLD_TABLE, unpartitioned, layout.catalog, spec.GOLD_SCHEMA, "season", folders)
 
 
+SEASON_COUNTS = ", ".join(["season bigint", "check_id string"] + [f"{c} bigint" for c in quality.COUNTS])
+CHECKS_SCHEMA = f"check_id string, bounds array<bigint>, seasons array<struct<{SEASON_COUNTS}>>"
+
+
+def last_checks(spark: SparkSession, layout: Layout) -> Row | None:
+    """The last check's id and bounds, and the counts of every season of gold."""
+    return storage.read_mark(spark, layout.checked, CHECKS_SCHEMA)
+
+
+def check_gold(spark: SparkSession, layout: Layout, check_id: str, bounds: quality.Bounds = quality.Bounds()) -> DataFrame:
+    """Bring the stored check counts up to date and return the report of all gold.
+
+    Keys never cross seasons, so counts add up. Only seasons rebuilt since the
+    last check are read, or all if its counts are missing or had other bounds.
+    """
+    last, limits = last_checks(spark, layout), list(asdict(bounds).values())
+    changed = _noted_seasons(spark, layout.unchecked(last["check_id"])) if last and last["bounds"] == limits else None
+    stats = quality.key_stats(_in_seasons(read_gold(spark, layout), changed), bounds=bounds)
+    fresh = quality.totals_from_key_stats(stats, ["season"]).select("season", F.lit(check_id).alias("check_id"), *quality.COUNTS)
+    kept = [] if changed is None else [tuple(s) for s in last["seasons"] if s["season"] not in changed]
+    seasons = kept + [tuple(r) for r in fresh.collect()]  # one row for each season
+    storage.write_mark(spark, layout.checked, (check_id, limits, seasons), CHECKS_SCHEMA)
+    log.info("checked seasons of gold: %s", "all" if changed is None else changed)
+    return quality.report_from_totals(season_checks(spark, layout).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in quality.COUNTS]))
+
+
+def season_checks(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Each season's stored check counts, and the id of the check that counted them."""
+    checks = last_checks(spark, layout)
+    return spark.createDataFrame(checks["seasons"] if checks else [], SEASON_COUNTS)
+
+
 def validate_and_publish(
     spark: SparkSession,
     layout: Layout,
@@ -329,7 +371,7 @@ def validate_and_publish(
     """Check the current gold, write the report, and publish only if every
     check passed. On failure the published gold stays as it was; with
     ``on_failure='raise'`` the run then ends with :class:`QualityGateError`."""
-    report = quality.quality_report(read_gold(spark, layout), bounds=bounds)
+    report = check_gold(spark, layout, run_id, bounds)
     storage.write_snapshot(report.coalesce(1), layout.report(run_id))
     report = spark.read.schema(quality.REPORT_SCHEMA).parquet(layout.report(run_id))
     order = F.array_position(F.array(*[F.lit(c) for c in quality.CHECKS]), F.col("check"))
@@ -365,26 +407,15 @@ def run_pipeline(
     storage.finish_replacement(spark, layout.bronze)
     storage.finish_replacement(spark, layout.silver)
     bronze = bronze_frame(feed, seasons)
-    storage.write_partitioned(bronze, layout.bronze, ["season", "week"], sort_by=spec.FILE_ORDER)
-    _log_partitions(partition_rows(spark, layout, bronze))
+    written = storage.write_counted(
+        storage.write_partitioned, bronze, layout.bronze, ["season", "week"], sort_by=spec.FILE_ORDER
+    )
+    log.info("bronze: wrote %s rows", written)
+    report_bronze(spark, layout, bronze.schema, parse_season_list(seasons))
     rebuild(spark, layout, bronze.schema)
-    counts = layer_counts(spark, layout, bronze.schema)
-    log.info("layer rows: %s", counts)
     return validate_and_publish(spark, layout, run_id, bounds, on_failure)
 
 
-def layer_counts(spark: SparkSession, layout: Layout, bronze_schema: T.StructType) -> dict[str, int]:
-    """Rows at each stored layer (Parquet footers answer these counts)."""
-    out = {}
-    for name, df in [
-        ("bronze", read_bronze(spark, layout, bronze_schema)),
-        ("silver", read_silver(spark, layout)),
-        ("gold", read_gold(spark, layout)),
-    ]:
-        out[name] = 0 if df is None else df.count()
-    return out
-
-
 def refresh_seasons(
     spark: SparkSession,
     feed: DataFrame,
@@ -401,7 +432,7 @@ def refresh_seasons(
     chosen = parse_season_list(seasons)
     finish_stopped_jobs(spark, layout)
     new = bronze_frame(feed, chosen, players)
-    _log_partitions(merge_into_bronze(spark, layout, new, chosen))
+    merge_into_bronze(spark, layout, new, chosen)
     rebuild(spark, layout, new.schema, chosen)
     validate_and_publish(spark, layout, new_run_id(), bounds, on_failure)
     ids = new.select("player_id").distinct()
@@ -476,7 +507,7 @@ def refresh_from_requests(
     # The touched seasons are a handful of values, bounded by the calendar.
     seasons = sorted(r["season"] for r in staged.select("season").distinct().collect())
     if seasons:
-        _log_partitions(merge_into_bronze(spark, layout, staged, seasons))
+        merge_into_bronze(spark, layout, staged, seasons)
         rebuild(spark, layout, staged.schema, seasons)
         validate_and_publish(spark, layout, new_run_id(), bounds, on_failure)
     storage.remove_folder(spark, stage)
@@ -597,12 +628,14 @@ def refresh_seasons_query(
 
 
 def refresh_from_requests_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Apply every logged refresh request to a new pipeline root; returns the
-    outcome of each request."""
+    """A full weekly run, then every logged refresh request merged into it;
+    returns the outcome of each request."""
     root = root or new_work_root(spark, "refresh_requests")
+    feed = read_table(spark, data_dir, "player_weeks")
+    run_pipeline(spark, feed, root, on_failure="keep")
     return refresh_from_requests(
         spark,
-        read_table(spark, data_dir, "player_weeks"),
+        feed,
         read_table(spark, data_dir, "refresh_requests"),
         root,
         on_failure="keep",

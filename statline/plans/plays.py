@@ -11,9 +11,9 @@ is.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,7 @@ from statline.operators.versions import distinct_plays
 from statline.plans.layers import SILVER_SQL, feed_silver
 from statline.session import new_work_root
 from statline.sources import storage
-from statline.sources.tables import read_table
+from statline.sources.tables import read_table, scan_plays
 
 
 def passer_plays(plays: DataFrame, passers: Sequence[str] | None = None) -> DataFrame:
@@ -44,15 +44,16 @@ def passer_weekly_rollup(
     spark: SparkSession,
     data_dir: str,
     passers: Sequence[str] | None = None,
+    seasons: str | Iterable[int] | None = None,
     root: str | None = None,
 ) -> DataFrame:
     """Per passer, season and week: passing and rushing yards and touchdowns
-    on the passer's plays, exported as CSV ordered by passer, season, week.
-    Returns the rollup (not the export)."""
-    rollup = weekly_rollup(passer_plays(read_table(spark, data_dir, "play_feed"), passers))
-    root = root or new_work_root(spark, "passer_rollup")
-    storage.export_csv(rollup.orderBy("passer", "season", "week"), f"{root}/passer_weekly_csv")
-    return rollup
+    on the passer's plays, of all seasons or chosen ones, exported as CSV
+    ordered by passer, season, week. Returns the exported rows."""
+    rollup = weekly_rollup(passer_plays(scan_plays(spark, data_dir, seasons), passers))
+    path = f"{root or new_work_root(spark, 'passer_rollup')}/passer_weekly_csv"
+    storage.export_csv(rollup.orderBy("passer", "season", "week"), path)
+    return storage.read_csv(spark, path, rollup.schema)
 
 
 def passer_season_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +80,7 @@ def game_team_box(spark: SparkSession, data_dir: str) -> DataFrame:
         "rush_touchdown",
         "interception",
     )
-    once = distinct_plays(plays.where(F.col("posteam").isNotNull()))
-    return once.groupBy("game_id", "posteam").agg(
+    box = distinct_plays(plays).groupBy("game_id", "posteam").agg(
         F.max("season").alias("season"),
         F.max("week").alias("week"),
         F.count(F.lit(1)).alias("plays"),
@@ -92,6 +92,9 @@ def game_team_box(spark: SparkSession, data_dir: str) -> DataFrame:
         sum_or_zero(F.col("rush_touchdown")).alias("rush_touchdowns"),
         sum_or_zero(F.col("interception")).alias("interceptions"),
     )
+    # season and week are the game's, known from any of its plays
+    game = Window.partitionBy("game_id")
+    return box.withColumns({c: F.max(c).over(game) for c in ("season", "week")}).where(F.col("posteam").isNotNull())
 
 
 def passer_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +244,7 @@ FROM ({_DISTINCT_PASSER_PLAYS_SQL}) p GROUP BY passer, season
 """
 
 GAME_TEAM_BOX_SQL = f"""
-SELECT game_id, posteam, max(season) AS season, max(week) AS week,
+SELECT game_id, posteam, any_value(game_season) AS season, any_value(game_week) AS week,
        CAST(count(*) AS BIGINT) AS plays,
        CAST(count(*) FILTER (WHERE play_type = 'pass') AS BIGINT) AS pass_plays,
        CAST(count(*) FILTER (WHERE play_type = 'run') AS BIGINT) AS run_plays,
@@ -249,8 +252,10 @@ SELECT game_id, posteam, max(season) AS season, max(week) AS week,
        {_nan_sum_sql("pass_touchdown")} AS pass_touchdowns, {_nan_sum_sql("rush_touchdown")} AS rush_touchdowns,
        {_nan_sum_sql("interception")} AS interceptions
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY game_id, play_id) AS rn FROM play_feed WHERE posteam IS NOT NULL
-) p WHERE rn = 1
+  SELECT *, row_number() OVER (PARTITION BY game_id, play_id) AS rn, max(season) OVER (PARTITION BY game_id) AS game_season,
+         max(week) OVER (PARTITION BY game_id) AS game_week
+  FROM play_feed
+) p WHERE rn = 1 AND posteam IS NOT NULL
 GROUP BY game_id, posteam
 """
 

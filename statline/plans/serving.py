@@ -1,7 +1,9 @@
-"""Queries behind the dashboard and the static report, from the weekly feed.
+"""Queries behind the dashboard and the static report.
 
-Each builds gold in the same plan, so a season or player filter reaches the
-scan of the feed.
+A dashboard reads the published gold table: :func:`player_gold`, or any function
+of :mod:`statline.operators.serving` over it. The queries over landed tables
+build gold from the weekly feed in the same plan, so a season or player filter
+reaches the scan of the feed.
 """
 
 from __future__ import annotations
@@ -11,9 +13,31 @@ from pyspark.sql import functions as F
 
 from statline import spec
 from statline.operators import serving
-from statline.plans.layers import GOLD_SQL, feed_gold
+from statline.operators.filters import sort_timeline
+from statline.plans import layers
+from statline.plans.layers import GOLD_SQL, GOLD_TABLE, feed_gold
 from statline.session import new_work_root
-from statline.sources.tables import read_table
+from statline.sources import storage
+from statline.sources.tables import read_table, scan_table
+
+
+def player_gold(spark: SparkSession, player_id: str, table: str = GOLD_TABLE) -> DataFrame:
+    """A player's rows of the published gold table, in game order.
+
+    The files of a season each hold their own range of players, so the filter,
+    which reaches the scan, leaves the data of all others unread.
+    """
+    mine = scan_table(spark, table).where(F.col("player_id") == F.lit(player_id))
+    return sort_timeline(mine.select(*spec.GOLD_COLUMNS))
+
+
+def load_player_gold(
+    spark: SparkSession, data_dir: str, player_id: str = spec.FEATURED_PLAYER_ID, root: str | None = None
+) -> DataFrame:
+    """Publish gold from the weekly feed, then load one player's rows of all
+    seasons from the published table."""
+    layers.build_gold(spark, data_dir, root)
+    return player_gold(spark, player_id)
 
 
 def player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +91,18 @@ def report_dataset(spark: SparkSession, data_dir: str, as_of=None, root: str | N
         as_of = read_table(spark, data_dir, "player_weeks").agg(F.max("published_at")).first()[0]
     data = serving.report_dataset(feed_gold(spark, data_dir), as_of)
     root = root or new_work_root(spark, "report")
+    storage.write_snapshot(data, f"{root}/report")  # gold is built once for the page and the caller
+    data = spark.read.schema(data.schema).parquet(f"{root}/report")
     data.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{root}/report_json")
     return data
 
 
 # Reference SQL (DuckDB) over the landed tables.
 
+LOAD_PLAYER_GOLD_FEATURED_SQL = f"""
+SELECT * FROM ({GOLD_SQL}) g WHERE player_id = '{spec.FEATURED_PLAYER_ID}' ORDER BY season, week
+"""
+
 PLAYER_SEASONS_SQL = f"""
 SELECT player_id, season, season = max(season) OVER (PARTITION BY player_id) AS is_latest
 FROM (SELECT DISTINCT player_id, season FROM ({GOLD_SQL}) g) s

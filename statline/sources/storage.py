@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from urllib.parse import urlparse
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +43,17 @@ CSV_READ_OPTIONS = {
 }
 
 
+def write_counted(write: Callable[..., None], df: DataFrame, *args, **options) -> int:
+    """Write ``df`` with one of this module's functions and return its number of
+    rows, which is counted on the way."""
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows")), *args, **options)
+    try:
+        return seen.get["rows"]
+    except Py4JJavaError:  # adaptive execution drops the count together with a plan that turns out empty
+        return 0
+
+
 def write_partitioned(
     df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite", sort_by: Sequence[str] = ()
 ) -> None:
@@ -68,18 +80,25 @@ def write_mark(spark: SparkSession, path: str, values: tuple | None, schema: str
 
 def read_mark(spark: SparkSession, path: str, schema: str) -> Row | None:
     """The record last kept at ``path``, if any."""
-    try:
-        return spark.read.schema(schema).parquet(path).first()
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
+    return spark.read.schema(schema).parquet(path).first() if exists(spark, path) else None
+
+
+def _folder(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it knows it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything has been written at ``path``."""
+    files, folder = _folder(spark, path)
+    return files.exists(folder)
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder of intermediate rows that the calling job wrote itself."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    files, folder = _folder(spark, path)
+    files.delete(folder, True)
 
 
 def replace_partitions(df: DataFrame, path: str, by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
@@ -206,15 +225,18 @@ def _declare_table(
     return qualified
 
 
+def table_lies_in(spark: SparkSession, name: str, folder: str) -> bool:
+    """Whether a catalog table's data lies below ``folder``; also true if there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return True
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    return urlparse(described["data_type"]).path.startswith(urlparse(folder).path.rstrip("/") + "/")
+
+
 def read_parquet_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The Parquet dataset at ``path`` with declared types, or ``None`` when
     nothing has been written there yet."""
-    try:
-        return read_partitioned(spark, path, schema)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+    return read_partitioned(spark, path, schema) if exists(spark, path) else None
 
 
 # Text in exports: a backslash, line feed or carriage return is written as one of

@@ -10,7 +10,8 @@ the run's batches rather than copied after every batch. A publication missed
 by a crash happens on the next call, since its seasons still count as unpublished.
 The merge is a ``max`` over versions, so replaying a batch or reading files
 in any order gives the same silver; with the file source's checkpoint every
-file is read once. No watermark: corrections of any age count.
+file is read once. No watermark: corrections of any age count. A damaged line
+goes to the quarantine with its reason and stops neither its file nor the stream.
 """
 
 from __future__ import annotations
@@ -19,25 +20,49 @@ from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from statline.operators import quality
 from statline.plans import pipeline
 from statline.sources import storage
 from statline.streaming.common import run_until_caught_up
+from statline.streaming.lines import damage
 
 # CSV options of the landing files: NULL is \N, empty text is "", spaces and
 # microseconds are kept.
 LANDING_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-LANDING_CSV_OPTIONS = {**storage.CSV_READ_OPTIONS, "timestampFormat": LANDING_TIMESTAMP_FORMAT}
+# The whole text of a line that does not fit the schema; null for the others.
+DAMAGED_LINE = "_damaged_line"
+LANDING_CSV_OPTIONS = {
+    **storage.CSV_READ_OPTIONS,
+    "timestampFormat": LANDING_TIMESTAMP_FORMAT,
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": DAMAGED_LINE,
+}
 LANDING_CSV_WRITE_OPTIONS = {**storage.CSV_WRITE_OPTIONS, "timestampFormat": LANDING_TIMESTAMP_FORMAT}
 
 
 def read_landing_stream(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
-    """Landed CSV files as a stream of lines, oldest files first."""
-    reader = spark.readStream.schema(pipeline.LANDED_SCHEMA).options(**LANDING_CSV_OPTIONS)
+    """Landed CSV files as a stream of lines, oldest files first. A line that
+    does not fit the schema comes with its text in ``_damaged_line``."""
+    schema = T.StructType([*pipeline.LANDED_SCHEMA.fields, T.StructField(DAMAGED_LINE, T.StringType())])
+    reader = spark.readStream.schema(schema).options(**LANDING_CSV_OPTIONS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.csv(landing_dir)
+    return reader.csv(landing_dir).select("*", F.col("_metadata.file_path").alias("landing_file"))
+
+
+def quarantine_damaged(layout: pipeline.Layout, lines: DataFrame, batch: str) -> DataFrame:
+    """Keep a batch's damaged lines in the quarantine, each with its file and the
+    reason, and return the others. As with bronze, a repeated batch rewrites its
+    own folder only."""
+    unquoted = F.regexp_replace(DAMAGED_LINE, '"[^"]*"', "")
+    reason = F.coalesce(damage(F.split(unquoted, ",", -1), len(pipeline.LANDED_SCHEMA)), F.lit("unreadable_value"))
+    damaged = lines.where(F.col(DAMAGED_LINE).isNotNull()).select(
+        "landing_file", F.col(DAMAGED_LINE).alias("raw_line"), reason.alias("reason"), F.lit(batch).alias("batch")
+    )
+    storage.write_partitioned(damaged, layout.quarantine_landed, ["batch"])
+    return lines.where(F.col(DAMAGED_LINE).isNull()).drop(DAMAGED_LINE, "landing_file")
 
 
 def apply_landed_batch(spark: SparkSession, layout: pipeline.Layout, lines: DataFrame, batch: str) -> None:
@@ -81,7 +106,8 @@ def landing_stream_refresh(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start again with a new checkpoint; the stream's id does not repeat.
-        apply_landed_batch(batch.sparkSession, layout, batch, f"{stream.result()}-{batch_id}")
+        name = f"{stream.result()}-{batch_id}"
+        apply_landed_batch(batch.sparkSession, layout, quarantine_damaged(layout, batch, name), name)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     run_until_caught_up(writer, stream)

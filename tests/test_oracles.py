@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from statline.plans import feed, landed, layers, pipeline, plays, reports, serving
+from statline.plans import changes, feed, landed, layers, names, pipeline, play_facts, plays, reports, serving
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -44,6 +44,11 @@ CASES = [
     (serving.kpi_labels, serving.KPI_LABELS_SQL),
     (serving.trend_series, serving.TREND_SERIES_SQL),
     (serving.week_breakdown, serving.WEEK_BREAKDOWN_2024_W10_SQL),
+    (changes.gold_change_feed, changes.GOLD_CHANGE_FEED_SQL),
+    (names.resolve_player_names, names.RESOLVE_PLAYER_NAMES_SQL),
+    (play_facts.player_weeks_from_plays, play_facts.PLAYER_WEEKS_FROM_PLAYS_SQL),
+    (play_facts.build_team_gold, play_facts.BUILD_TEAM_GOLD_SQL),
+    (play_facts.fill_gold_from_plays, play_facts.FILL_GOLD_FROM_PLAYS_SQL),
     (reports.player_season_totals, reports.PLAYER_SEASON_TOTALS_SQL),
     (reports.season_leaderboard, reports.SEASON_LEADERBOARD_SQL),
     (reports.team_week_totals, reports.TEAM_WEEK_TOTALS_SQL),
@@ -61,6 +66,8 @@ JOB_CASES = [
     (pipeline.weekly_refresh_run, feed.VALIDATE_GOLD_SQL),
     (pipeline.refresh_seasons_query, layers.GOLD_2024_SQL),
     (pipeline.refresh_from_requests_query, pipeline.REFRESH_FROM_REQUESTS_SQL),
+    (feed.account_feed_rows, feed.ACCOUNT_FEED_ROWS_SQL),
+    (changes.recheck_changed_seasons, changes.RECHECK_CHANGED_SEASONS_SQL),
     (pipeline.upsert_silver_corrections, pipeline.UPSERT_SILVER_CORRECTIONS_SQL),
 ]
 
@@ -77,5 +84,9 @@ def test_job_matches_reference_sql(spark, sf001, query, sql):
     assert_same(query(spark, sf001), sql, sf001)
 
 
+def test_player_gold_is_ordered(spark, sf001):
+    assert_same(serving.load_player_gold(spark, sf001), serving.LOAD_PLAYER_GOLD_FEATURED_SQL, sf001, ordered=True)
+
+
 def test_weekly_detail_is_ordered(spark, sf001):
     assert_same(serving.weekly_detail(spark, sf001), serving.WEEKLY_DETAIL_FEATURED_SQL, sf001, ordered=True)

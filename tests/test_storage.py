@@ -67,7 +67,6 @@ def test_filters_and_timeline(spark):
     assert [r["week"] for r in filters.sort_timeline(df).collect()] == [5, 1, None, 2]
     assert filters.drop_null_keys(df).count() == 3
     assert filters.filter_player(df, ["Al"], "name").count() == 1
-    assert sorted(r["season"] for r in filters.latest_season(df).collect()) == [2024, 2024, 2024]
 
 
 def test_sorted_write_orders_rows_inside_each_file(spark, tmp_root):

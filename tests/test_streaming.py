@@ -4,10 +4,12 @@ restart give the batch answer."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from statline.operators import quality
 from statline.plans import plays as batch_plays
-from statline.streaming import plays, quality as stream_quality
+from statline.plans import pipeline
+from statline.streaming import landing, lines, plays, quality as stream_quality
 
 T0 = dt.datetime(2024, 9, 1, tzinfo=dt.timezone.utc)
 FEED_SCHEMA = "player_id string, season bigint, week bigint, passing_yards double, rushing_yards double, published_at timestamp"
@@ -139,3 +141,36 @@ def test_landing_stream_keeps_published_gold_when_a_check_fails(spark, tmp_root)
         assert [r["check"] for r in report.collect() if not r["passed"]] == ["total_yards_non_negative"]
         assert pipeline.published_version(spark, layout) == first
     assert pipeline.read_gold(spark, layout).where("week = 2").count() == 1
+
+
+def test_damaged_landing_lines_do_not_stop_the_stream(spark, tmp_root):
+    """A file with made-up damage: the other lines reach gold, the damaged ones are kept with their reason."""
+    feed = "player_display_name string, player_id string, season bigint, week bigint, passing_yards double, rushing_yards double, published_at timestamp"
+    pipeline.run_pipeline(spark, spark.createDataFrame([("Al Bo", "p1", 2024, 1, 10.0, 1.0, T0)], feed), f"{tmp_root}/lake")
+    header = ",".join(pipeline.LANDED_SCHEMA.fieldNames())
+    good = '2024-10-01T00:00:00.000000Z,f,{},Al Bo,p1,2024,{},"BB,BB",20,0,0,1,DNP,0,0'
+    broken = ["2024-10-01T00:00:00.000000Z,f,2,Al", "at noon" + good.format(3, 3)[27:], good.format(4, 4) + ",7,8"]
+    folder = tmp_root + "/drops"
+    os.makedirs(folder)
+    with open(f"{folder}/drop.csv", "w", encoding="utf-8") as file:
+        file.write("\n".join([header, good.format(1, 2), *broken, good.format(5, 5)]) + "\n")
+    report = landing.landing_stream_refresh(spark, folder, f"{tmp_root}/lake", f"{tmp_root}/checkpoint")
+    assert all(r.passed for r in report.collect())
+    layout = pipeline.Layout(f"{tmp_root}/lake")
+    assert {(r.week, r.total_yards) for r in pipeline.read_gold(spark, layout).collect()} == {(1, 11), (2, 20), (5, 20)}
+    kept = {r.raw_line: r.reason for r in spark.read.parquet(layout.quarantine_landed).collect()}
+    assert kept == dict(zip(broken, ["too_few_fields", "unreadable_value", "too_many_fields"], strict=True))
+
+
+def test_lines_land_once_across_restarts(spark, tmp_root):
+    """Made-up lines, one of them broken off; a repeated delivery changes nothing."""
+    whole = "Al Bo,p1,2024, 3 ,BBBB,12.9,0,0,1,-2,0,n/a"
+    rows = [("a", 1, whole), ("a", 2, whole[:20]), ("a", 3, whole + ","), ("a", 4, "," * 11)]
+    src, root, ckpt = f"{tmp_root}/src", f"{tmp_root}/landed", f"{tmp_root}/ckpt"
+    for part in (rows[:2], rows[1:], rows):
+        write_files(spark, part, lines.LINE_SCHEMA, src, 2)
+        lines.stream_landing_lines(spark, src, root, ckpt, max_files=1)
+    found = [(r.line_no, r.reason, r.player_id, r.week, r.total_yards) for r in lines.line_outcomes(spark, root).orderBy("line_no").collect()]
+    assert found == [
+        (1, None, "p1", 3, 10), (2, "too_few_fields", None, None, None), (3, "too_many_fields", None, None, None), (4, None, "", 0, 0)
+    ]
