@@ -89,7 +89,9 @@ def _unspaced() -> np.ndarray:
 UNSPACED = _unspaced()
 
 
-def word_units(buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_units(
+    buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray, is_space: np.ndarray = IS_SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words, with each character of a script without spaces as a unit of its own.
 
     Returns where the units start and end, and which of them are such characters.
@@ -100,7 +102,7 @@ def word_units(buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
         return starts, ends, np.zeros(len(starts), bool)
     after = np.minimum(high + 3 + (buffer[high] >= 0xF0), len(buffer) - 1)
     cuts = np.union1d(high, after)
-    cuts = cuts[~(IS_SPACE[buffer[cuts]] | IS_SPACE[buffer[cuts - 1]])]  # those within a word
+    cuts = cuts[~(is_space[buffer[cuts]] | is_space[buffer[cuts - 1]])]  # those within a word
     starts, ends = np.union1d(starts, cuts), np.union1d(ends, cuts)
     return starts, ends, np.isin(starts, high)
 

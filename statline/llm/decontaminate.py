@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statline.llm.buffers import buffers, mix, span_hashes, word_spans
+from statline.llm.buffers import buffers, mix, span_hashes, word_spans, word_units
 from statline.llm.hash_filter import hash_filter
 from statline.sources.tables import read_table
 
@@ -36,10 +36,11 @@ NOT_WORD[128:] = False
 
 def seeds(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(row, seeds, word_count)`` of each text: the hash of every run of ``MIN_MATCH``
-    words. Case and punctuation do not count."""
+    words. Case and punctuation do not count. In scripts without spaces each
+    character is a word."""
     lowered = [(t or "").lower().encode() for t in texts]
     for first, last, buffer, text_starts in buffers(lowered):
-        starts, ends = word_spans(buffer, NOT_WORD)
+        starts, ends, _ = word_units(buffer, *word_spans(buffer, NOT_WORD), NOT_WORD)
         words = span_hashes(buffer, starts, ends)
         runs = words[: max(len(words) - MIN_MATCH + 1, 0)].copy()
         for step in range(1, MIN_MATCH):
@@ -141,13 +142,15 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) ->
 
     Returns doc_id, text_hash (XXH64 of the text), item_id, words and coverage,
     one row for each distinct document row and item. Items that share a text
-    are compared once, under their smallest item_id. Items of fewer than ``MIN_MATCH`` words are too short to
-    tell and match nothing, as do null and empty texts.
+    are compared once and all reported. Items of fewer than ``MIN_MATCH`` words
+    are too short to tell and match nothing, as do null and empty texts.
     """
     spark = docs.sparkSession
     item_type = benchmark.schema["item_id"].dataType.simpleString()
+    texts = benchmark.groupBy("text").agg(F.min("item_id").alias("item"))
+    sharing = benchmark.select("item_id", "text").distinct().join(texts, "text").select("item", "item_id")
     items = (
-        benchmark.groupBy("text").agg(F.min("item_id").alias("item"))
+        texts
         .mapInArrow(_item_seeds, f"item {item_type}, words int, seeds array<long>")
         .where(F.size("seeds") > 0)
         .checkpoint(eager=True)
@@ -179,7 +182,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) ->
         .join(items, "item")
         .mapInArrow(_tiles, f"doc_id {id_type}, text_hash long, item {item_type}, words int, covered int")
         .where(F.col("covered") >= F.col("words") * coverage)
-        .select("doc_id", "text_hash", F.col("item").alias("item_id"), "words", (F.col("covered") / F.col("words")).alias("coverage"))
+        .join(sharing, "item")
+        .select("doc_id", "text_hash", "item_id", "words", (F.col("covered") / F.col("words")).alias("coverage"))
     )
 
 

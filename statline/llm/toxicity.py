@@ -1,7 +1,7 @@
 """Toxicity scores from subword embeddings.
 
-A text is the bag of its character n-grams. Each n-gram, hashed to a bucket,
-has a small embedding; the average over the text feeds a linear softmax.
+A text is the bag of its character n-grams, repeats included. Each n-gram, hashed
+to a bucket, has a small embedding; the average over the text feeds a linear softmax.
 Embeddings and softmax are trained together, so an unseen misspelling scores
 by the n-grams that it shares with known words.
 
@@ -20,17 +20,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statline.llm.buffers import IS_SPACE, buffers, chunks, distinct
+from statline.llm.buffers import IS_SPACE, buffers, chunks
 from statline.llm.labelled import fold, training_sample
 from statline.sources.tables import read_table
 
 BUCKET_BITS = 18
-GRAM_SIZES = (3, 4, 5)
+GRAM_SIZES = (3, 4, 5, 6)
 THRESHOLD = 0.3
 # A toxic word is a few hundredths of a text; this scales its share up.
 GAIN = np.float32(40.0)
 # Neutral n-grams added to every average, so that a short text needs more than chance.
 NEUTRAL = 50
+# An n-gram in fewer texts than one of this many, or fewer than three, is left out.
+# Rare ones would let the model learn its texts by heart.
+RARE = 75
 # Toxic texts are few; each counts as this many others.
 POSITIVE_WEIGHT = 2
 DECAY = np.float32(1e-6)
@@ -66,7 +69,7 @@ def grams(buffer: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def train(texts: list[bytes], labels: np.ndarray, dim: int = 4, steps: int = 500, seed: int = 7) -> ToxicityModel:
     """Fit embeddings and softmax together with Adam on mini-batches.
 
-    N-grams of fewer than three texts say nothing and keep weight zero. No
+    Rare n-grams say nothing and keep weight zero. No
     text, or labels of one class only, gives a model that answers the
     (smoothed) share of label 1 for every text.
     """
@@ -76,21 +79,22 @@ def train(texts: list[bytes], labels: np.ndarray, dim: int = 4, steps: int = 500
     weights = np.zeros(buckets, np.float32)
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(weights, prior)
-    bags = [_bag(text.lower()) for text in texts]
     holders = np.zeros(buckets, np.int32)
-    for bag in bags:
-        holders[bag] += 1
-    known = np.flatnonzero(holders >= 3)
+    for text in texts:
+        holders[_bag(text)[0]] += 1
+    known = np.flatnonzero(holders >= max(3, len(texts) // RARE))
     place = np.full(buckets, -1, np.int32)
     place[known] = np.arange(len(known))
-    sizes = np.array([len(bag) for bag in bags])
-    for row, bag in enumerate(bags):
-        at = place[bag]
-        bags[row] = np.append(at[at >= 0], np.int32(len(known)))  # the last place stands for nothing known
+    bags, sizes = [], np.empty(len(texts))
+    for row, text in enumerate(texts):  # a second time, as all bags with their rare n-grams would fill the memory
+        bag, times = _bag(text)
+        at, sizes[row] = place[bag], times.sum()
+        # the last place stands for nothing known
+        bags.append((np.append(at[at >= 0], np.int32(len(known))), np.append(times[at >= 0], np.float32(0))))
 
     rng = np.random.default_rng(seed)
     params = [
-        rng.normal(0, 0.05, (len(known) + 1, dim)).astype(np.float32) ,
+        rng.normal(0, 0.05, (len(known) + 1, dim)).astype(np.float32),
         rng.normal(0, 0.5, (dim, 2)).astype(np.float32),
         np.array([0.0, prior], np.float32),
     ]
@@ -99,16 +103,17 @@ def train(texts: list[bytes], labels: np.ndarray, dim: int = 4, steps: int = 500
     second = [np.zeros_like(p) for p in params]
     for step in range(1, steps + 1):
         rows = rng.integers(0, len(bags), 128)
-        ids = np.concatenate([bags[r] for r in rows])
-        lengths = np.array([len(bags[r]) for r in rows])
+        ids = np.concatenate([bags[r][0] for r in rows])
+        times = np.concatenate([bags[r][1] for r in rows])[:, None]
+        lengths = np.array([len(bags[r][0]) for r in rows])
         shares = np.float32(GAIN) / (sizes[rows] + NEUTRAL).astype(np.float32)[:, None]
-        means = np.add.reduceat(params[0][ids], np.cumsum(lengths) - lengths) * shares
+        means = np.add.reduceat(params[0][ids] * times, np.cumsum(lengths) - lengths) * shares
         logits = means @ params[1] + params[2]
         error = np.exp(logits - logits.max(axis=1, keepdims=True))
         error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(rows)), labels[rows]] -= 1
         error *= np.where(labels[rows] == 1, POSITIVE_WEIGHT, 1)[:, None] / len(rows)
-        spread = np.repeat((error @ params[1].T * shares).astype(np.float32), lengths, axis=0)
+        spread = np.repeat((error @ params[1].T * shares).astype(np.float32), lengths, axis=0) * times
         pull = np.stack([np.bincount(ids, column, len(known) + 1) for column in spread.T], axis=1)
         pull[-1] = 0
         gradients = [
@@ -125,25 +130,26 @@ def train(texts: list[bytes], labels: np.ndarray, dim: int = 4, steps: int = 500
     return ToxicityModel(weights, float(params[2][1] - params[2][0]))
 
 
-def _bag(text: bytes) -> np.ndarray:
-    """Distinct buckets of a text."""
-    buffer = np.frombuffer(b" " + text + b" ", np.uint8)
-    return distinct(np.concatenate([bucket[inside] for bucket, inside in grams(buffer)])).astype(np.int32)
+def _bag(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct buckets of a text, and how often each occurs."""
+    buffer = np.frombuffer(b" " + text.lower() + b" ", np.uint8)
+    found, times = np.unique(np.concatenate([bucket[inside] for bucket, inside in grams(buffer)]), return_counts=True)
+    return found.astype(np.int32), times.astype(np.float32)
 
 
 def score_texts(texts: list[bytes], model: ToxicityModel) -> np.ndarray:
     """Probability of toxicity of each text."""
     out = np.empty(len(texts))
     for first, last, buffer, starts in buffers(texts):
-        # one sorted run of (text, bucket) gives each text's distinct buckets
-        row = np.zeros(len(buffer), np.uint64)
-        row[starts[1:] - 1] = 1 << BUCKET_BITS
-        row = np.cumsum(row, dtype=np.uint64)
-        found = distinct(np.concatenate([row[: len(b)][inside] | b[inside] for b, inside in grams(buffer)]))
-        owner = (found >> np.uint64(BUCKET_BITS)).astype(np.int64)
-        values = model.weights[found & np.uint64((1 << BUCKET_BITS) - 1)]
         size = last - first
-        out[first:last] = np.bincount(owner, values, size) / (np.bincount(owner, minlength=size) + NEUTRAL) + model.bias
+        total, number = np.zeros(size), np.full(size, float(NEUTRAL))
+        for bucket, inside in grams(buffer):
+            values = np.append(0, np.cumsum(np.where(inside, model.weights[bucket], 0), dtype=np.float64))
+            counts = np.append(0, np.cumsum(inside))
+            bounds = np.minimum(np.append(starts, len(buffer)) - 1, len(inside))
+            total += np.diff(values[bounds])
+            number += np.diff(counts[bounds])
+        out[first:last] = total / number + model.bias
     return 1 / (1 + np.exp(-np.clip(out, -500, 500)))
 
 

@@ -126,7 +126,8 @@ def test_tiling_finds_reordered_passages_and_leaves_others(spark):
     rows = [(1, "x " + item.upper()), (2, " ".join([*halves[10:], "other", *halves[:10]])), (3, " ".join(halves[:8])), (4, None), (5, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     items = spark.createDataFrame([(1, item), (2, item), (3, None), (4, "word1 word2")], "item_id long, text string")
-    assert {(r.doc_id, r.item_id, r.coverage) for r in decontaminate.leaks(docs, items).collect()} == {(1, 1, 1.0), (2, 1, 1.0)}
+    found = {(r.doc_id, r.item_id, r.coverage) for r in decontaminate.leaks(docs, items).collect()}
+    assert found == {(doc, item, 1.0) for doc in (1, 2) for item in (1, 2)}  # both items of that text
     assert {r.doc_id for r in decontaminate.without_leaks(docs, items).collect()} == {3, 4, 5}
 
 
@@ -229,12 +230,27 @@ def test_letter_model_gives_probabilities():
         assert np.exp(model.log_probabilities(codes)).sum() == pytest.approx(1, abs=1e-3)
 
 
-@pytest.mark.parametrize(("module", "query", "target"), [(toxicity, "toxicity_scores", "toxic"), (quality, "quality_scores", "quality")])
-def test_held_out_accuracy(spark, module, query, target):
+def test_leaks_name_every_item_and_read_scripts_without_spaces(spark):
+    """Benchmark items made up for the test: two with the same text, one in Chinese."""
+    same, chinese = "how many red boxes fit in the blue van", "一个红色的盒子里有多少个蓝色的球"
+    items = spark.createDataFrame([(1, same), (2, same), (2, same), (3, chinese), (4, None)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"well, {same}?"), (2, f"问题:{chinese}。谢谢"), (3, "一个蓝色的球")], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.coverage) for r in decontaminate.leaks(docs, items).collect()}
+    assert found == {(1, 1, 1.0), (1, 2, 1.0), (2, 3, 1.0)}
+
+
+@pytest.mark.parametrize(
+    ("module", "query", "target", "precision"),
+    [(toxicity, "toxicity_scores", "toxic", 0.8), (quality, "quality_scores", "quality", 0.95)],
+)
+def test_held_out_labels_are_found(spark, module, query, target, precision):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     rows = getattr(module, query)(spark, data).where("held_out").join(spark.read.parquet(f"{data}/labels.parquet"), "doc_id").collect()
-    right = sum(r.predicted == r[target] for r in rows) / len(rows)
-    assert right > 0.9, right
+    right = sum(r.predicted and r[target] for r in rows)
+    assert right >= 0.88 * sum(r[target] for r in rows)
+    assert right >= precision * sum(r.predicted for r in rows)
+    others = [r.predicted for r in rows if not r[target]]
+    assert sum(others) <= 0.1 * len(others)
     assert all(0 <= r.score <= 1 for r in rows)
 
 
