@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,3 +30,21 @@ def hash_filter(hashes: DataFrame, bits: int) -> bytes:
     out = np.zeros(1 << (bits - 3), np.uint8)
     out[rows["place"].to_numpy()] = rows["mask"].to_numpy()
     return out.tobytes()
+
+
+def holds(bitmap: bytes, hashes: np.ndarray) -> np.ndarray:
+    """Which unsigned 64-bit ``hashes`` a bitmap of ``hash_filter`` lets through."""
+    places = hashes >> np.uint64(65 - (8 * len(bitmap)).bit_length())
+    marks = np.frombuffer(bitmap, np.uint8)[places >> np.uint64(3)]
+    return (marks << (places & np.uint64(7)).astype(np.uint8)) & np.uint8(128) > 0
+
+
+def in_filter(hashes: DataFrame, bits: int) -> Callable[[str], Column]:
+    """A test for columns of 64-bit hashes: false only for values that ``hashes`` does not hold."""
+    bitmap = hashes.sparkSession.sparkContext.broadcast(hash_filter(hashes, bits))
+
+    @F.arrow_udf("boolean")
+    def test(values: pa.Array) -> pa.Array:
+        return pa.array(holds(bitmap.value, values.to_numpy().view(np.uint64)))
+
+    return test

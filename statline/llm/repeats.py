@@ -11,18 +11,18 @@ all occurrences of its repeat, not just neighbours in the array.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.llm.anchors import SPAN, WIDTH, anchors, span_digests
-from statline.llm.buffers import buffers, chunks, mix
-from statline.llm.hash_filter import hash_filter
+from statline.llm.buffers import buffers, chunks
+from statline.llm.hash_filter import hash_filter, holds, in_filter
 from statline.session import new_work_root
 from statline.sources.tables import read_table
 
@@ -70,123 +70,142 @@ def maximal_repeats(after: list[bytes], before: list[bytes]) -> Iterator[tuple[i
 
 
 def _anchors_of(part: pa.RecordBatch):
-    """Row, place, anchor hash, context hash and occurrence hash of the anchors of a batch's texts."""
+    """Row, place, anchor hash and context hash of the anchors of a batch's texts."""
     texts = [t or b"" for t in part["text"].to_pylist()]
     for first, _, buffer, starts in buffers(texts):
         ends = np.append(starts[1:] - 1, len(buffer) - 1)
         places, owner, grams = anchors(buffer, starts, ends)
         low, high = np.maximum(places - BEFORE, starts[owner]), np.minimum(places + SPAN, ends[owner])
         context = next(span_digests(buffer, low, high)) + (places - low).astype(np.uint64)
-        at = places - starts[owner]
-        rows = first + owner
-        keys = part["text_hash"].to_numpy().view(np.uint64)[rows]
-        yield texts, rows, at, grams, context, mix(keys + at.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        yield first + owner, places - starts[owner], grams, context
 
 
 def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Where texts hold stretches of ``SPAN`` bytes that also start elsewhere, in any row
-    or the same one: doc_id, text_hash (XXH64 of the text) and ``spans`` of start and end byte.
-    Spans may overlap. Intermediate tables go to the session's shared folder."""
-    spark = docs.sparkSession
-    folder = new_work_root(spark, "repeats")
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+def _keyed(docs: DataFrame) -> DataFrame:
+    """doc_id, the text's XXH64 and its bytes; id and hash together name a row's text."""
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
+
+
+def anchor_places(texts: DataFrame) -> DataFrame:
+    """Where anchors found more than once stand: doc_id, text_hash, place, anchor and context.
+
+    ``context`` is a hash of all that a repeat around the anchor can reach. A few
+    anchors found once may be among them.
+    """
 
     def list_anchors(parts):
         for part in chunks(parts):
-            for _, _, _, grams, _, _ in _anchors_of(part):
+            for _, _, grams, _ in _anchors_of(part):
                 yield pa.RecordBatch.from_arrays([_signed(grams)], ["anchor"])
 
     counts = texts.mapInArrow(list_anchors, "anchor long").groupBy("anchor").count().where("count > 1")
-    repeated = spark.sparkContext.broadcast(hash_filter(counts.select("anchor"), FILTER_BITS))
+    repeated = texts.sparkSession.sparkContext.broadcast(hash_filter(counts.select("anchor"), FILTER_BITS))
 
     def occurrences(parts):
-        wanted = np.unpackbits(np.frombuffer(repeated.value, np.uint8))
         for part in chunks(parts):
-            for _, rows, at, grams, context, one in _anchors_of(part):
-                kept = np.flatnonzero(wanted[grams >> np.uint64(64 - FILTER_BITS)])
+            for rows, at, grams, context in _anchors_of(part):
+                kept = np.flatnonzero(holds(repeated.value, grams))
+                row = pa.array(rows[kept])
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].take(pa.array(rows[kept])), part["text_hash"].take(pa.array(rows[kept])),
-                     pa.array(at[kept].astype(np.int32)), _signed(grams[kept]), _signed(context[kept]), _signed(one[kept])],
-                    ["doc_id", "text_hash", "place", "anchor", "context", "one"],
+                    [part["doc_id"].take(row), part["text_hash"].take(row), pa.array(at[kept].astype(np.int32)),
+                     _signed(grams[kept]), _signed(context[kept])],
+                    ["doc_id", "text_hash", "place", "anchor", "context"],
                 )
 
-    schema = f"doc_id {id_type}, text_hash long, place int, anchor long, context long, one long"
-    texts.mapInArrow(occurrences, schema).write.parquet(f"{folder}/occurrences")
-    found = spark.read.parquet(f"{folder}/occurrences")
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(occurrences, f"doc_id {id_type}, text_hash long, place int, anchor long, context long")
 
-    # Equal surroundings are compared once, by the text of one occurrence, and only with different ones.
-    found.groupBy("anchor", "context").agg(F.count("*").alias("copies"), F.min("one").alias("one")).write.parquet(f"{folder}/contexts")
-    contexts = spark.read.parquet(f"{folder}/contexts")
-    chosen = spark.sparkContext.broadcast(hash_filter(contexts.select("one"), FILTER_BITS))
-    varied = contexts.groupBy("anchor").count().where("count > 1").select("anchor")
-    mixed = spark.sparkContext.broadcast(hash_filter(varied, FILTER_BITS))
 
-    def surroundings(parts):
-        wanted = np.unpackbits(np.frombuffer(chosen.value, np.uint8))
-        anchored = np.unpackbits(np.frombuffer(mixed.value, np.uint8))
-        for part in chunks(parts):
-            for bodies, rows, at, grams, context, one in _anchors_of(part):
-                shift = np.uint64(64 - FILTER_BITS)
-                kept = np.flatnonzero(wanted[one >> shift] & anchored[grams >> shift])
-                places = list(zip(rows[kept].tolist(), at[kept].tolist(), strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [_signed(grams[kept]), _signed(context[kept]),
-                     pa.array([bodies[r][a : a + SPAN] for r, a in places], pa.binary()),
-                     pa.array([bodies[r][max(a - BEFORE, 0) : a][::-1] for r, a in places], pa.binary())],
-                    ["anchor", "context", "after", "before"],
-                )
+def surroundings(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The bytes from each anchor on and, reversed, those before it: anchor, context, after and before.
+
+    ``chosen`` (text_hash, place, anchor, context) names one place for each
+    context. Only texts with such a place are shuffled, and copies of a text once.
+    """
 
-    def compare(parts):
-        def spans(group):
-            if len(group) < 2:
-                return
-            reach: dict[int, list[int]] = {}
-            after, before = [g[2] for g in group], [g[3] for g in group]
-            for right, occurrences in maximal_repeats(after, before):
-                for m, left in occurrences:
-                    known = reach.setdefault(m, [0, 0])
-                    known[:] = max(known[0], left), max(known[1], right)
-            for m, (left, right) in reach.items():
-                yield group[m][0], group[m][1], left, right
-
-        group, out = [], []
-        names = ["anchor", "context", "left", "right"]
+    def cut_out(parts):
+        for part in chunks(parts):
+            found = part["places"].flatten()
+            rows, at = pc.list_parent_indices(part["places"]).to_pylist(), found.field("place").to_pylist()
+            bodies = part["text"].to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [found.field("anchor"), found.field("context"),
+                 pa.array([bodies[r][a : a + SPAN] for r, a in zip(rows, at, strict=True)], pa.binary()),
+                 pa.array([bodies[r][max(a - BEFORE, 0) : a][::-1] for r, a in zip(rows, at, strict=True)], pa.binary())],
+                ["anchor", "context", "after", "before"],
+            )
+
+    wanted = chosen.groupBy("text_hash").agg(F.collect_list(F.struct("place", "anchor", "context")).alias("places"))
+    listed = in_filter(chosen.select("text_hash"), FILTER_BITS)
+    bodies = texts.where(listed("text_hash")).groupBy("text_hash").agg(F.first("text").alias("text"))
+    rows = bodies.join(wanted.hint("merge"), "text_hash").select("text", "places")
+    return rows.mapInArrow(cut_out, "anchor long, context long, after binary, before binary")
+
+
+def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How far each of the surroundings agrees with another one of its anchor; they come sorted by anchor and text."""
+
+    def spans(group):
+        reach: dict[int, list[int]] = {}
+        for right, occurrences in maximal_repeats([g[2] for g in group], [g[3] for g in group]):
+            for m, left in occurrences:
+                known = reach.setdefault(m, [0, 0])
+                known[:] = max(known[0], left), max(known[1], right)
+        return [(group[m][0], group[m][1], left, right) for m, (left, right) in reach.items()]
+
+    def as_batch(rows):
         types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-        as_batch = lambda rows: pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [()] * 4, types, strict=True)], names
+        columns = zip(*rows, strict=True) if rows else [()] * 4
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["anchor", "context", "left", "right"]
         )
-        for part in chunks(parts, 5000):
-            for row in zip(*(c.to_pylist() for c in part.columns), strict=True):
-                if group and group[0][0] != row[0]:
-                    out += spans(group)
-                    group = []
-                if not group or group[-1][1] != row[1] or group[-1][2:] != row[2:]:  # a filter may let a copy through
-                    group.append(row)
-            yield as_batch(out)
-            out = []
-        yield as_batch(list(spans(group)))
 
+    group, out = [], []
+    for part in chunks(parts, 5000):
+        for row in zip(*(c.to_pylist() for c in part.columns), strict=True):
+            if group and group[0][0] != row[0]:
+                out += spans(group)
+                group = []
+            group.append(row)
+        yield as_batch(out)
+        out = []
+    yield as_batch(spans(group) if group else [])
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """Where texts hold stretches of ``SPAN`` bytes that also start elsewhere, in any row
+    or the same one: doc_id, text_hash (XXH64 of the text) and ``spans`` of start and end byte.
+    Spans may overlap. Intermediate tables go to the session's shared folder."""
+    spark = docs.sparkSession
+    folder = new_work_root(spark, "repeats")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    texts = _keyed(docs)
+    found = stored(anchor_places(texts), "occurrences")
+
+    # Equal surroundings are compared once, by the text of one occurrence, and only with different ones.
+    one = F.min(F.struct("text_hash", "place")).alias("one")
+    contexts = stored(found.groupBy("anchor", "context").agg(F.count("*").alias("copies"), one), "contexts")
+    varied = contexts.groupBy("anchor").count().where("count > 1").select("anchor")
+    chosen = stored(contexts.join(varied, "anchor").select("one.*", "anchor", "context"), "chosen")
     tree = (
-        texts.mapInArrow(surroundings, "anchor long, context long, after binary, before binary")
+        surroundings(texts, chosen)
         .repartition("anchor")
         .sortWithinPartitions("anchor", "after", "context")
         .mapInArrow(compare, "anchor long, context long, left int, right int")
     )
     copied = contexts.where("copies > 1").select("anchor", "context", F.lit(BEFORE).alias("left"), F.lit(SPAN).alias("right"))
     reach = tree.union(copied).groupBy("anchor", "context").agg(F.max("left").alias("left"), F.max("right").alias("right"))
-    reach.write.parquet(f"{folder}/reach")
-    reach = spark.read.parquet(f"{folder}/reach")  # a plain table, so that Spark can split a crowded context in the join
+    reach = stored(reach, "reach")  # a plain table, so that Spark can split a crowded context in the join
     span = F.struct((F.col("place") - F.col("left")).alias("start"), (F.col("place") + F.col("right")).alias("end"))
-    return (
-        found.join(reach, ["anchor", "context"])
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(span).alias("spans"))
-    )
+    spans = found.join(reach, ["anchor", "context"]).groupBy("doc_id", "text_hash").agg(F.collect_set(span).alias("spans"))
+    return stored(spans, "spans")
 
 
 def cut(text: bytes, spans: list[dict]) -> tuple[bytes, int, int]:
@@ -220,11 +239,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["n_bytes", "n_removed", "n_spans", "kept"]
         )
 
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text")).alias("d")
-    spans = repeated_spans(docs).alias("s")
+    spans = repeated_spans(docs)
+    # Texts without a repeat need no partner, so they are not shuffled.
+    texts = _keyed(docs).withColumn("listed", in_filter(spans.select("text_hash"), FILTER_BITS)("text_hash"))
+    whole = texts.where("NOT listed").select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
+    d, s = texts.where("listed").alias("d"), spans.alias("s")
     same = F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.col("d.text_hash") == F.col("s.text_hash"))
-    cut_text = trimmed.asNondeterministic()(F.col("d.text"), F.col("spans")).alias("cut")
-    return keyed.join(spans, same, "left").select("d.doc_id", cut_text).select("doc_id", "cut.*")
+    rows = whole.union(d.join(s, same, "left").select("d.doc_id", "d.text", "s.spans"))
+    return rows.select("doc_id", trimmed.asNondeterministic()("text", "spans").alias("cut")).select("doc_id", "cut.*")
 
 
 def repeat_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
