@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from statline.session import shared_dir
 from statline.sources.tables import read_table
 
 # Turns per block: a very long conversation is hashed and rendered block by block, in many tasks.
@@ -73,7 +74,8 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
     Of equal conversations the smallest conv_id stands for all; ``copies`` says how many there are.
     """
-    steps = prefixes(turns)
+    shared_dir(turns.sparkSession)
+    steps = prefixes(turns).checkpoint()  # used four times below
     lengths = steps.groupBy("conv_id").agg(F.max("place").alias("n_turns"))
     steps = steps.join(lengths, "conv_id")
     key = ["place", "k1", "k2"]
@@ -82,14 +84,15 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return whole.join(parts, key, "left_anti").select("conv_id", F.col("place").alias("n_turns"), "copies")
 
 
-def render(conversations: DataFrame) -> DataFrame:
+def render(conversations: DataFrame, split: bool = False) -> DataFrame:
     """Transcripts of the maximal conversations in ``conversations`` (conv_id, turn, role, text).
 
-    Returns conv_id, n_turns, copies, part and transcript. A conversation has
-    one row, or one for each 1,024 turn numbers if it is longer, numbered by
-    ``part``. Rows without a conv_id belong to no conversation and are left
-    out. A null role is written as ``unknown``, a null text as empty, and the
-    turn markers are taken apart where a text itself contains them.
+    Returns conv_id, n_turns, copies and transcript, one row for each
+    conversation. With ``split``, a conversation has one row for each 1,024 turn
+    numbers, numbered by a further column ``part``: for logs too long for one
+    value. Rows without a conv_id belong to no conversation and are left out. A
+    null role is written as ``unknown``, a null text as empty, and the turn
+    markers are taken apart where a text itself contains them.
     """
     turns = _turn_keys(conversations)
     kept = maximal_conversations(turns)
@@ -97,18 +100,18 @@ def render(conversations: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "< |$1| >")
     line = F.concat(F.lit(TURN_START), role, F.lit("\n"), text, F.lit(TURN_END + "\n"))
     said = turns.select("conv_id", "block", F.struct(F.col("turn").isNull().alias("last"), "turn", "h1", "h2", line.alias("line")).alias("said"))
+    whole = ["conv_id", "n_turns", "copies"]
     parts = (
         said.join(kept, "conv_id")
-        .groupBy("conv_id", "block", "n_turns", "copies")
+        .groupBy(*whole, "block")
         .agg(F.array_sort(F.collect_set("said")).alias("said"))
+        .select(*whole, "block", F.array_join(F.col("said.line"), "").alias("transcript"))
     )
-    return parts.select(
-        "conv_id",
-        "n_turns",
-        "copies",
-        F.row_number().over(Window.partitionBy("conv_id").orderBy("block")).alias("part"),
-        F.array_join(F.col("said.line"), "").alias("transcript"),
-    )
+    if split:
+        part = F.row_number().over(Window.partitionBy("conv_id").orderBy("block")).alias("part")
+        return parts.select(*whole, part, "transcript")
+    in_order = F.array_sort(F.collect_list(F.struct("block", "transcript")))
+    return parts.groupBy(*whole).agg(in_order.alias("parts")).select(*whole, F.array_join("parts.transcript", "").alias("transcript"))
 
 
 def chat_transcripts(spark: SparkSession, sf_dir: str) -> DataFrame:

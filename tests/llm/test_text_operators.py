@@ -168,8 +168,12 @@ def test_only_maximal_conversations_are_rendered(spark):
 def test_long_conversations_match_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(chat, "BLOCK_TURNS", 4)
     turns = [(c, t, "user", f"turn {t}") for c, n in ((1, 11), (2, 9), (3, 11)) for t in range(n)]
-    found = chat.render(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
-    assert [(r.conv_id, r.part, r.n_turns) for r in sorted(found, key=lambda r: r.part)] == [(1, 1, 11), (1, 2, 11), (1, 3, 11)]
+    logs = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    parts = sorted(chat.render(logs, split=True).collect(), key=lambda r: r.part)
+    assert [(r.conv_id, r.part, r.n_turns) for r in parts] == [(1, 1, 11), (1, 2, 11), (1, 3, 11)]
+    [whole] = chat.render(logs).collect()
+    assert whole.transcript == "".join(r.transcript for r in parts)
+    assert whole.transcript == "".join(f"<|im_start|>user\nturn {t}<|im_end|>\n" for t in range(11))
 
 
 def test_rule_measures_equal_brute_force(docs, texts):
