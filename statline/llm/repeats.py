@@ -27,6 +27,8 @@ from statline.session import new_work_root
 from statline.sources.tables import read_table
 
 FILTER_BITS = 26
+# An anchor with more different surroundings than this is compared by hashes, spread over tasks.
+CROWDED = 5000
 BEFORE = WIDTH - 1  # bytes before an anchor that a repeat holding it can reach
 
 
@@ -175,6 +177,26 @@ def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield as_batch(spans(group) if group else [])
 
 
+def stretches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash of every stretch of ``SPAN`` bytes around an anchor, and how much of it lies before the anchor."""
+    for part in chunks(parts):
+        before, after = part["before"].to_pylist(), part["after"].to_pylist()
+        texts = [b[::-1] + a for b, a in zip(before, after, strict=True)]
+        for first, last, buffer, starts in buffers(texts):
+            lead = np.array([len(b) for b in before[first:last]])
+            size = np.array([len(t) for t in texts[first:last]])
+            count = np.maximum(np.minimum(lead, size - SPAN) + 1, 0)
+            row = np.repeat(np.arange(last - first), count)
+            offset = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            low = starts[row] + offset
+            of = pa.array(first + row)
+            yield pa.RecordBatch.from_arrays(
+                [part["anchor"].take(of), part["context"].take(of), _signed(next(span_digests(buffer, low, low + SPAN))),
+                 pa.array((lead[row] - offset).astype(np.int32))],
+                ["anchor", "context", "stretch", "left"],
+            )
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Where texts hold stretches of ``SPAN`` bytes that also start elsewhere, in any row
     or the same one: doc_id, text_hash (XXH64 of the text) and ``spans`` of start and end byte.
@@ -192,16 +214,23 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     # Equal surroundings are compared once, by the text of one occurrence, and only with different ones.
     one = F.min(F.struct("text_hash", "place")).alias("one")
     contexts = stored(found.groupBy("anchor", "context").agg(F.count("*").alias("copies"), one), "contexts")
-    varied = contexts.groupBy("anchor").count().where("count > 1").select("anchor")
-    chosen = stored(contexts.join(varied, "anchor").select("one.*", "anchor", "context"), "chosen")
+    varied = contexts.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > CROWDED).alias("crowded"))
+    chosen = stored(contexts.join(varied, "anchor").select("one.*", "anchor", "context", "crowded"), "chosen")
     tree = (
-        surroundings(texts, chosen)
+        surroundings(texts, chosen.where("NOT crowded"))
         .repartition("anchor")
         .sortWithinPartitions("anchor", "after", "context")
         .mapInArrow(compare, "anchor long, context long, left int, right int")
     )
     copied = contexts.where("copies > 1").select("anchor", "context", F.lit(BEFORE).alias("left"), F.lit(SPAN).alias("right"))
-    reach = tree.union(copied).groupBy("anchor", "context").agg(F.max("left").alias("left"), F.max("right").alias("right"))
+    found_reach = tree.union(copied)
+    crowded = chosen.where("crowded")
+    if not crowded.isEmpty():
+        around = stored(surroundings(texts, crowded).mapInArrow(stretches, "anchor long, context long, stretch long, left int"), "stretches")
+        shared = around.groupBy("anchor", "stretch").count().where("count > 1")
+        again = around.join(shared, ["anchor", "stretch"], "left_semi")
+        found_reach = found_reach.union(again.select("anchor", "context", "left", (SPAN - F.col("left")).alias("right")))
+    reach = found_reach.groupBy("anchor", "context").agg(F.max("left").alias("left"), F.max("right").alias("right"))
     reach = stored(reach, "reach")  # a plain table, so that Spark can split a crowded context in the join
     span = F.struct((F.col("place") - F.col("left")).alias("start"), (F.col("place") + F.col("right")).alias("end"))
     spans = found.join(reach, ["anchor", "context"]).groupBy("doc_id", "text_hash").agg(F.collect_set(span).alias("spans"))

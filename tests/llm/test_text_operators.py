@@ -42,7 +42,9 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
 
-def test_repeat_removal_equals_brute_force(docs, texts):
+@pytest.mark.parametrize("crowded", [repeats.CROWDED, 1, 3])
+def test_repeat_removal_equals_brute_force(docs, texts, monkeypatch, crowded):
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
     bodies = [(i, (t or "").encode()) for i, t in texts]
     seen = Counter(b[k : k + 200] for _, b in bodies for k in range(len(b) - 199))
     expected = []
