@@ -39,27 +39,31 @@ def solve(equations: DataFrame, pairings: DataFrame, tolerance: float = TOLERANC
     """Values x with ``(games + 1) * x - sum(games * x of each opponent) = target``.
 
     ``equations`` has the unknown's key, games and target; ``pairings`` the key,
-    the opponent and their games. The smallest eigenvalue of the system is at
-    least 1, so no value is further from the solution than the residual is long.
+    the opponent and their games. In every equation the games outweigh those of
+    the opponents by 1, so no value is further from the solution than the
+    largest residual. There may be any number of teams: tables of them are
+    joined by shuffles, never by a broadcast, which would pass through the driver.
     """
     shared_dir(equations.sparkSession)
     zero = F.lit(0.0)
     state = equations.select(*UNKNOWN, "games", zero.alias("x"), F.col("target").alias("r"), F.col("target").alias("p"))
     state = state.checkpoint()
-    left = state.agg(F.coalesce(F.sum(F.col("r") * F.col("r")), zero)).first()[0]
-    while left > tolerance**2:
-        met = state.select("season", (~F.col("attacks")).alias("attacks"), F.col("team").alias("opponent"), "p")
+    while True:
+        met = state.select("season", (~F.col("attacks")).alias("attacks"), F.col("team").alias("opponent"), "p").hint("shuffle_hash")
         pulled = pairings.join(met, ["season", "attacks", "opponent"]).groupBy(*UNKNOWN).agg(F.sum(F.col("met") * F.col("p")).alias("pull"))
         image = (F.col("games") + 1) * F.col("p") - F.coalesce("pull", zero)
-        state = state.join(pulled, UNKNOWN, "left").select(*UNKNOWN, "games", "x", "r", "p", image.alias("q")).checkpoint()
-        pq, rq, qq = state.agg(*[F.sum(F.col(a) * F.col(b)) for a, b in ("pq", "rq", "qq")]).first()
-        step = left / pq
-        before, left = left, max(left - 2 * step * rq + step**2 * qq, 0.0)
+        state = state.join(pulled.hint("shuffle_hash"), UNKNOWN, "left").select(*UNKNOWN, "games", "x", "r", "p", image.alias("q")).checkpoint()
+        products = [F.sum(F.col(a) * F.col(b)) for a, b in ("rr", "pq", "rq", "qq")]
+        largest, rr, pq, rq, qq = state.agg(F.max(F.abs("r")), *products).first()
+        if not (largest or 0.0) > tolerance:  # also without teams, or with a NaN
+            return state.select(*UNKNOWN, "x")
+        step = rr / pq
+        # Only the next direction uses this forecast of rr; carried on from step to step, its rounding errors would grow.
+        ahead = max(rr - 2 * step * rq + step**2 * qq, 0.0)
         rest = F.col("r") - step * F.col("q")
         state = state.select(
-            *UNKNOWN, "games", (F.col("x") + step * F.col("p")).alias("x"), rest.alias("r"), (rest + left / before * F.col("p")).alias("p")
+            *UNKNOWN, "games", (F.col("x") + step * F.col("p")).alias("x"), rest.alias("r"), (rest + ahead / rr * F.col("p")).alias("p")
         )
-    return state.select(*UNKNOWN, "x")
 
 
 def adjusted_ratings(games: DataFrame) -> DataFrame:
@@ -80,7 +84,7 @@ def adjusted_ratings(games: DataFrame) -> DataFrame:
     played = sides.select("season", "team", "game_id").distinct().groupBy("season", "team").agg(F.count(F.lit(1)).alias("games"))
     one_side = lambda attacks: F.coalesce(F.max(F.when(F.col("attacks") == attacks, F.col("x"))), F.lit(0.0))
     rated = values.groupBy("season", "team").agg(one_side(True).alias("offence"), one_side(False).alias("defence"))
-    return played.join(rated, ["season", "team"])
+    return played.join(rated.hint("shuffle_hash"), ["season", "team"])
 
 
 def opponent_adjusted_ratings(spark: SparkSession, data_dir: str, seasons: str | Iterable[int] | None = None) -> DataFrame:

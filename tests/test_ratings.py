@@ -44,6 +44,26 @@ def test_ratings_equal_dense_least_squares(spark):
     assert all(got[k] == pytest.approx(expected[k], abs=0.005) for k in expected)
 
 
+def test_large_values_are_solved_in_few_steps(spark, monkeypatch):
+    rng = random.Random(6)
+    teams = [f"T{i:02}" for i in range(12)]
+    games = [(2024, f"g{n}", *rng.sample(teams, 2), 1000.0 * rng.randint(150, 500)) for n in range(72)]
+    frame = spark.createDataFrame(games, "season bigint, game_id string, posteam string, defteam string, yards double")
+    written = []
+    checkpoint = type(frame).checkpoint
+
+    def counted(self, *args, **kwargs):
+        written.append(1)
+        assert len(written) < 40, "the solution does not settle"
+        return checkpoint(self, *args, **kwargs)
+
+    monkeypatch.setattr(type(frame), "checkpoint", counted)
+    got = {(r.season, r.team): (r.games, r.offence, r.defence) for r in adjusted_ratings(frame).collect()}
+    expected = dense_ratings(games)
+    assert set(got) == set(expected)
+    assert all(got[k] == pytest.approx(expected[k], abs=0.005) for k in expected)
+
+
 def test_no_plays_give_no_ratings(spark):
     schema = "game_id string, play_id bigint, season bigint, posteam string, defteam string, passing_yards double, rushing_yards double"
     plays = spark.createDataFrame([("g", 1, 2024, "", "B", 1.0, 2.0), ("g", 2, None, "A", "B", 1.0, 2.0)], schema)
