@@ -8,7 +8,7 @@ codes beside their log-probabilities.
 Word perplexity comes from how often each word of a text stands in all other
 texts. These counts grow with the corpus and tell real words from made-up ones
 in any script. The few most common words are scored where the text is read; the
-others are joined to the counts by hash.
+others are shuffled by hash and counted where their texts meet.
 
 Text of another kind than the corpus (noise, markup, shouting) has high
 perplexity, and mechanical repetition has low; each language gets its own bands,
@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statline.llm.buffers import IS_SPACE, buffers, chunks, mix, span_hashes, word_spans, word_units
@@ -248,18 +248,31 @@ def familiarity(texts: list[bytes], common: np.ndarray, counts: np.ndarray) -> d
     return {"n_units": pa.array(n_units), "known": pa.array(known), "words": words, "times": times}
 
 
-def with_word_fluency(rows: DataFrame, counts: DataFrame, n_letters: int) -> DataFrame:
-    """``rows`` with the mean log-probability of their words, each counted in all other texts."""
-    times = F.coalesce(F.get("times", "at"), F.lit(1)).alias("times")
-    pairs = rows.select("row", "times", F.posexplode("words").alias("at", "word")).select("row", "word", times)
-    rare = counts.where(F.col("count") < COMMON_SHARE * n_letters).hint("shuffle_hash")
-    others = F.greatest(F.coalesce("count", F.lit(0)) - F.col("times"), F.lit(UNSEEN))
-    sums = pairs.join(rare, "word", "left").groupBy("row").agg(F.sum(F.col("times") * F.log(others)).alias("rest"))
-    total = F.broadcast(rows.agg(F.greatest(F.sum("n_units"), F.lit(1)).alias("total")))  # one row
-    mean = (F.col("known") + F.coalesce("rest", F.lit(0.0))) / F.greatest("n_units", F.lit(1))
-    return rows.join(sums, "row", "left").crossJoin(total).withColumn("word_fluency", mean - F.log("total")).drop(
-        "row", "words", "times", "known", "rest", "n_units", "total"
+def with_rare_words(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``rest`` in place of ``words`` and ``times``: what these words add to the log-counts of their text.
+
+    All texts with a word meet in one shuffle and count it there, so the words
+    are neither stored nor joined. The first word of a text takes the other
+    columns along; a text without words goes by its row number.
+    """
+    others = [c for c in rows.columns if c not in ("row", "words", "times")]
+    pairs = rows.select("row", "times", F.struct(*others).alias("text"), F.posexplode_outer("words").alias("at", "word")).select(
+        "row",
+        F.coalesce("word", "row").alias("word"),
+        F.when(F.col("word").isNotNull(), F.coalesce(F.get("times", "at"), F.lit(1))).alias("times"),
+        F.when(F.coalesce("at", F.lit(0)) == 0, F.col("text")).alias("text"),
     )
+    elsewhere = F.greatest(F.sum("times").over(Window.partitionBy("word")) - F.col("times"), F.lit(UNSEEN))
+    logs = F.when(F.col("times").isNotNull(), F.col("times") * F.log(elsewhere))
+    texts = pairs.select("row", "text", logs.alias("log")).groupBy("row")
+    return texts.agg(F.first("text", ignorenulls=True).alias("text"), F.coalesce(F.sum("log"), F.lit(0.0)).alias("rest")).select("text.*", "rest")
+
+
+def with_word_fluency(rows: DataFrame) -> DataFrame:
+    """``rows`` with the mean log-probability of their words, each counted in all other texts."""
+    total = max(rows.agg(F.sum("n_units")).first()[0] or 0, 1)
+    mean = (F.col("known") + F.col("rest")) / F.greatest("n_units", F.lit(1))
+    return rows.withColumn("word_fluency", mean - F.log(F.lit(total))).drop("known", "rest", "n_units")
 
 
 def measured(docs: DataFrame, model: LetterModel, common: pa.Table, *keep: Column | str) -> DataFrame:
@@ -294,11 +307,10 @@ def apply_rules(docs: DataFrame, band: float = BAND) -> DataFrame:
     runs = count_runs(docs).toArrow()  # at most 32**4 rows
     model = kneser_ney(runs["run"].to_numpy(), runs["count"].to_numpy())
     n_letters = int(runs["count"].to_numpy().sum())
-    counts = count_words(docs).checkpoint(eager=True)
-    common = counts.where(F.col("count") >= COMMON_SHARE * n_letters).toArrow()  # at most 2**22 rows
+    common = count_words(docs).where(F.col("count") >= COMMON_SHARE * n_letters).toArrow()  # at most 2**22 rows
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    rows = measured(docs, model, common, "doc_id", "lang", F.monotonically_increasing_id().alias("row")).checkpoint(eager=True)
-    rows = with_word_fluency(rows, counts, n_letters).withColumn("base_failed", failed).checkpoint(eager=True)
+    rows = measured(docs, model, common, "doc_id", "lang", F.monotonically_increasing_id().alias("row"))
+    rows = with_word_fluency(with_rare_words(rows).checkpoint(eager=True)).withColumn("base_failed", failed)
     scores = ("fluency", "word_fluency")
     quartiles = [F.percentile(F.round(s, 3), F.array(F.lit(0.25), F.lit(0.75))).alias(f"{s}_band") for s in scores]
     bands = rows.where("NOT base_failed").groupBy(F.col("lang").alias("band_lang")).agg(*quartiles)

@@ -8,6 +8,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -207,6 +208,18 @@ def test_word_perplexity_counts_the_other_texts(spark, docs, texts, monkeypatch,
     assert np.array(sorted(found)) == pytest.approx(np.array(sorted(expected)))
 
 
+def test_rules_do_not_store_the_words_of_texts(spark):
+    def stored() -> int:
+        folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+        return sum(f.stat().st_size for f in folder.rglob("part-*"))
+
+    texts = [(n, " ".join(f"word{n}x{i}" for i in range(5000)), "xx") for n in range(40)]
+    before = stored()
+    rows = quality_rules.apply_rules(spark.createDataFrame(texts, "doc_id long, text string, lang string")).collect()
+    assert len(rows) == len(texts)
+    assert stored() - before < 40 * 5000  # less than a byte for each word
+
+
 @pytest.mark.parametrize(("letters", "gap"), [("αβγδεηικλμνοπρστ", " "), ("山水火木金土日月人口目耳手足心力", "")])
 def test_gibberish_is_told_from_text_in_the_same_script(spark, letters, gap):
     rng = random.Random(5)
