@@ -39,10 +39,10 @@ def solve(equations: DataFrame, pairings: DataFrame, tolerance: float = TOLERANC
     """Values x with ``(games + 1) * x - sum(games * x of each opponent) = target``.
 
     ``equations`` has the unknown's key, games and target; ``pairings`` the key,
-    the opponent and their games. In every equation the games outweigh those of
-    the opponents by 1, so no value is further from the solution than the
-    largest residual. There may be any number of teams: tables of them are
-    joined by shuffles, never by a broadcast, which would pass through the driver.
+    the opponent and their games. The smallest eigenvalue of the system is at
+    least 1, so no value is further from the solution than the residual is long.
+    There may be any number of teams: tables of them are joined by shuffles,
+    never by a broadcast, which would pass through the driver.
     """
     shared_dir(equations.sparkSession)
     zero = F.lit(0.0)
@@ -54,8 +54,8 @@ def solve(equations: DataFrame, pairings: DataFrame, tolerance: float = TOLERANC
         image = (F.col("games") + 1) * F.col("p") - F.coalesce("pull", zero)
         state = state.join(pulled.hint("shuffle_hash"), UNKNOWN, "left").select(*UNKNOWN, "games", "x", "r", "p", image.alias("q")).checkpoint()
         products = [F.sum(F.col(a) * F.col(b)) for a, b in ("rr", "pq", "rq", "qq")]
-        largest, rr, pq, rq, qq = state.agg(F.max(F.abs("r")), *products).first()
-        if not (largest or 0.0) > tolerance:  # also without teams, or with a NaN
+        rr, pq, rq, qq = state.agg(*products).first()
+        if not (rr or 0.0) > tolerance**2:  # also without teams, or with a NaN
             return state.select(*UNKNOWN, "x")
         step = rr / pq
         # Only the next direction uses this forecast of rr; carried on from step to step, its rounding errors would grow.
